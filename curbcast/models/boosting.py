@@ -1,0 +1,149 @@
+"""Gradient boosting in a fixed number of passes over the training rows, however many trees are asked for.
+
+Boosting that chooses every split from all rows reads them once per tree level: 3,200 times for 400 trees of depth
+8. Here Spark deals the rows into random shards of bounded size, and trees are added in three stages of two jobs:
+
+1. *Shape.* Several shards each propose the splits of some of the stage's trees. A shard is a uniform sample of the
+   rows, and every stage turns to other shards.
+2. *Weigh.* Every shard sends its rows through the new trees in order and totals the residuals in each leaf. Spark
+   sums the totals, so that every leaf value rests on all training rows.
+
+Many models can share the same jobs, which is what makes a parameter search affordable. Shards are checkpointed and
+all draws are seeded by shard, so a task that is run again gives the same answer.
+"""
+
+import math
+import zlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbcast.functions.arrays import to_matrix
+from curbcast.models.model import DemandModel
+from curbcast.models.settings import BoostingSettings
+from curbcast.models.trees import NODE, bin_features, leaf_totals, shape_trees, sum_of_leaves
+from curbcast.schemas import CELL_KEY, FEATURES, TARGET
+from curbcast.sources.scratch import materialize
+
+# The share of a model's trees that exists after each stage.
+_STAGES = (0.2, 0.5, 1.0)
+_SHAPERS = 8
+_SMALL_SHARD_ROWS = 4_096
+_SHARD_ROWS = 65_536
+_MOST_TASKS = 8_192
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's number, feature matrix and targets."""
+    for batch in batches:
+        for shard, cells in zip(batch["shard"].to_pylist(), batch["cells"]):
+            rows = np.frombuffer(cells.as_buffer()).reshape(-1, len(FEATURES) + 1)
+            yield shard, rows[:, :-1].copy(), rows[:, -1].copy()
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Training rows packed into one record per shard, spread over ``tasks`` partitions."""
+
+    packed: DataFrame
+    tasks: int
+    row_count: int
+    mean: float
+
+    @classmethod
+    def deal(cls, rows: DataFrame, row_count: int, mean: float, shard_rows: int = _SHARD_ROWS) -> "Shards":
+        """Deal by a hash of zone and hour, which spreads the busiest zone as evenly as any other."""
+        few = min(_SHAPERS, math.ceil(row_count / _SMALL_SHARD_ROWS))
+        tasks = min(max(2, few, math.ceil(row_count / shard_rows)), _MOST_TASKS)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard, matrices = TaskContext.get().partitionId(), (to_matrix(batch["row"]) for batch in batches)
+            for matrix in matrices:
+                while len(matrix) < shard_rows and (more := next(matrices, None)) is not None:
+                    matrix = np.concatenate([matrix, more])
+                yield pa.record_batch({"shard": [shard], "cells": [matrix.tobytes()]})
+                shard += tasks
+
+        packed = (
+            rows.repartition(tasks, *CELL_KEY)
+            .sortWithinPartitions(F.xxhash64(*CELL_KEY), *CELL_KEY)
+            .select(F.array(*FEATURES, TARGET).cast("array<double>").alias("row"))
+            .mapInArrow(pack, "shard bigint, cells binary")
+        )
+        return cls(materialize(packed), tasks, row_count, mean)
+
+    def fit(self, candidates: Sequence[BoostingSettings]) -> list[DemandModel]:
+        """Fit one model per candidate. Each comes out the same as if it were fitted alone."""
+        context = self.packed.sparkSession.sparkContext
+        grown = [np.empty(0, NODE) for _ in candidates]
+        for stage in range(len(_STAGES)):
+            earlier = context.broadcast(grown)
+            added = self._weigh(candidates, stage, earlier, self._shape(candidates, stage, earlier))
+            grown = [np.concatenate(parts) for parts in zip(grown, added)]
+            earlier.destroy()
+        return [
+            DemandModel(settings, self.row_count, self.mean, self.mean, nodes)
+            for settings, nodes in zip(candidates, grown)
+        ]
+
+    def _shape(self, candidates: Sequence[BoostingSettings], stage: int, earlier: Broadcast) -> list[np.ndarray]:
+        """The stage's trees of every candidate, still without leaf values."""
+        mean, shapers = self.mean, min(_SHAPERS, self.tasks)
+        duties: dict[int, dict[int, range]] = {}
+        for model, settings in enumerate(candidates):
+            first, stop = (round(settings.trees * share) for share in (0, *_STAGES)[stage : stage + 2])
+            turn = zlib.crc32(repr(settings).encode()) + stage * shapers
+            for lane in range(shapers):
+                duties.setdefault((turn + lane) % self.tasks, {})[model] = range(first + lane, stop, shapers)
+
+        def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, features, target in _unpack(batches):
+                bins = bin_features(features)
+                for model, places in duties[shard].items():
+                    settings = candidates[model]
+                    residual = target - mean - sum_of_leaves(earlier.value[model], features)
+                    draws = np.random.default_rng([settings.seed, stage, shard, 0])
+                    trees = [tree.tobytes() for _, tree in zip(places, shape_trees(bins, residual, settings, shapers, draws))]
+                    if trees:
+                        yield pa.record_batch({"model": [model] * len(trees), "place": list(places), "nodes": trees})
+
+        shaped = self.packed.where(F.col("shard").isin(*duties)).mapInArrow(shape, "model long, place long, nodes binary")
+        trees = [bytearray() for _ in candidates]
+        for model, _, nodes in sorted(shaped.collect()):
+            trees[model] += nodes
+        return [np.frombuffer(nodes, NODE) for nodes in trees]
+
+    def _weigh(
+        self, candidates: Sequence[BoostingSettings], stage: int, earlier: Broadcast, shaped: list[np.ndarray]
+    ) -> list[np.ndarray]:
+        """The same trees with leaf values from all shards. Nodes are numbered on across the candidates."""
+        mean, proposed = self.mean, self.packed.sparkSession.sparkContext.broadcast(shaped)
+        starts = np.cumsum([0, *map(len, shaped)])
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((2, starts[-1]))
+            for shard, features, target in _unpack(batches):
+                for model, settings in enumerate(candidates):
+                    residual = target - mean - sum_of_leaves(earlier.value[model], features)
+                    draws = np.random.default_rng([settings.seed, stage, shard, 1])
+                    reached = leaf_totals(proposed.value[model], features, residual, settings, draws)
+                    totals[:, starts[model] : starts[model + 1]] += reached
+            leaves = np.flatnonzero(totals[1])
+            yield pa.record_batch({"leaf": leaves, "residual": totals[0, leaves], "rows": totals[1, leaves]})
+
+        means = (
+            self.packed.mapInArrow(weigh, "leaf bigint, residual double, rows double")
+            .groupBy("leaf")
+            .agg((F.sum("residual") / F.sum("rows")).alias("mean"))
+            .toArrow()
+        )
+        proposed.destroy()
+        nodes = np.concatenate(shaped)
+        nodes["value"][means["leaf"].to_numpy()] = means["mean"].to_numpy()
+        nodes["value"] *= np.repeat([settings.learning_rate for settings in candidates], np.diff(starts))
+        return np.split(nodes, starts[1:-1])
