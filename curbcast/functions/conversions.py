@@ -1,7 +1,9 @@
-"""From the text of a JSON value to a typed trip field. A value that does not fit becomes null, never an error."""
+"""From the JSON document in ``data`` to typed trip fields. A value that does not fit becomes null, never an error."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,37 +11,54 @@ from curbcast.schemas import AMOUNT, FLAG, INTEGER, TIME, TripField
 
 _TIME_TEXT = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?\z"
 _NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+# Zeros that Spark's cast would take for an overflow, and exponents so low that it would grind on them.
+_VANISHING = r"\A[+-]?(?:0++\.?0*+[eE][+-]?\d++|\d++\.?\d*+[eE]-0*+\d{5,})\z"
 _NEEDS_NO_ROUNDING = {INTEGER: r"\A-?\d++(?:\.0)?\z", AMOUNT: r"\A-?\d++(?:\.\d{1,2})?\z"}
 
 
-def to_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, optionally with a ``T`` or a fraction."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast(TIME))
-
+def field_texts(fields: Sequence[TripField]) -> Column:
+    """One column per field, named by its source key, with its text; null where it is absent or JSON null.
 
-def to_flag(text: Column) -> Column:
-    """``Y``, ``N``, ``true`` or ``false`` in any case."""
-    return F.when(F.lower(text).isin("y", "n", "true", "false"), text.try_cast(FLAG))
+    As a generator this parses each document once. Plain columns would be copied into every filter above them.
+    """
+    return F.inline(F.array(F.from_json("data", ", ".join(f"{field.key} string" for field in fields))))
 
 
-def to_number(field: TripField, text: Column, document: Column) -> Column:
-    """The number as written in the document, rounded half away from zero to the field's scale.
+def _numeral(field: TripField) -> Column:
+    """A number's text, with as many of its written digits as rounding needs.
 
     The JSON reader passes unquoted fractions through a double, which can carry 0.00499999999999999999 over a
     tie. The few values that need rounding are therefore read once more, put in quotes to keep their digits.
     """
-    quoted = F.regexp_replace(document, rf'("{field.key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    as_written = F.regexp_extract(F.get_json_object(quoted, f"$.{field.key}"), _NUMERAL, 0)
-    numeral = F.when(~text.rlike(_NEEDS_NO_ROUNDING[field.type]), as_written).otherwise(text)
-    if field.type == AMOUNT:
-        return numeral.try_cast(AMOUNT)
-    return numeral.try_cast("decimal(19,0)").try_cast(INTEGER)
+    text = F.col(field.key)
+    quoted = F.regexp_replace("data", rf'("{field.key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    as_written = F.regexp_replace(F.from_json(quoted, f"{field.key} string")[field.key], _VANISHING, "0")
+    return F.when(~text.rlike(_NEEDS_NO_ROUNDING[field.type]), F.regexp_extract(as_written, _NUMERAL, 0)).otherwise(text)
+
+
+def _flag(text: Column) -> Column:
+    return F.when(F.lower(text).isin("y", "n", "true", "false"), text.try_cast(FLAG))
+
 
+def convert(field: TripField) -> Column:
+    """The typed value of one of the :func:`field_texts`.
 
-def convert(field: TripField, text: Column, document: Column) -> Column:
-    """The typed value of ``field``, given its text and the JSON document that the text came from."""
+    Numbers, quoted or not, round half away from zero. Times are ``yyyy-MM-dd HH:mm:ss``, optionally with a ``T``
+    or a fraction. Flags are ``Y``, ``N``, ``true`` or ``false`` in any case.
+    """
+    text = F.col(field.key)
     if field.type == TIME:
-        return to_time(text)
+        return F.when(text.rlike(_TIME_TEXT), text.try_cast(TIME))
     if field.type == FLAG:
-        return to_flag(text)
-    return to_number(field, text, document)
+        return _flag(text)
+    if field.type == INTEGER:
+        return _numeral(field).try_cast("decimal(19,0)").try_cast(INTEGER)
+    return _numeral(field).try_cast(AMOUNT)
+
+
+def convert_staged(field: TripField) -> Column:
+    """What :func:`convert` would make of a staged column after its way through JSON."""
+    value = F.col(field.staged_column)
+    if field.type == TIME:
+        return F.when(F.year(value).between(0, 9999), value)
+    return _flag(value) if field.type == FLAG else value.try_cast(field.type)

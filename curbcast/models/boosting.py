@@ -43,7 +43,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     for batch in batches:
         for shard, cells in zip(batch["shard"].to_pylist(), batch["cells"]):
             rows = np.frombuffer(cells.as_buffer()).reshape(-1, len(FEATURES) + 1)
-            yield shard, rows[:, :-1].copy(), rows[:, -1].copy()
+            yield shard, np.asfortranarray(rows[:, :-1]), rows[:, -1].copy()
 
 
 @dataclass(frozen=True)

@@ -3,34 +3,32 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import floor_to_hour
-from curbcast.functions.conversions import convert
+from curbcast.functions.conversions import convert, convert_staged, field_texts
 from curbcast.functions.validity import CURATED_RULE_COLUMNS, is_valid_curated, staged_rules
-from curbcast.schemas import AMOUNT, DELIVERY_KEY, TRIP_FIELDS, TripField
+from curbcast.schemas import AMOUNT, DELIVERY_KEY, TRIP_FIELDS
 
 _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 
 
-def with_field_texts(raw: DataFrame, fields: Sequence[TripField]) -> DataFrame:
-    """Add each field's text under its source key, null where it is absent or JSON null.
-
-    The generator makes this one parse per row. A plain projection would be copied into every filter above it.
-    """
-    texts = F.from_json("data", ", ".join(f"{field.key} string" for field in fields))
-    return raw.select("*", F.inline(F.array(texts)))
-
-
 def flatten_trips(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Valid trips with typed fields and their file metadata. Name ``columns`` to spare parsing the other fields."""
     fields = [field for field in TRIP_FIELDS if columns is None or field.column in {*columns, *CURATED_RULE_COLUMNS}]
-    typed = [convert(field, F.col(field.key), F.col("data")).alias(field.column) for field in fields]
-    return with_field_texts(raw, fields).select(*typed, *DELIVERY_KEY).where(is_valid_curated())
+    typed = [convert(field).alias(field.column) for field in fields]
+    return raw.select("*", field_texts(fields)).select(*typed, *DELIVERY_KEY).where(is_valid_curated())
+
+
+def flatten_staged_trips(staged: DataFrame) -> DataFrame:
+    """What :func:`flatten_trips` gives for these rows once they are loaded, without the cost of parsing them back."""
+    typed = [convert_staged(field).alias(field.column) for field in TRIP_FIELDS]
+    loaded = staged.withColumnRenamed("file_last_modified", "load_timestamp")
+    return loaded.select(*typed, *DELIVERY_KEY).where(is_valid_curated())
 
 
 def clean_trips(flat: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbcast.functions.bitsets import bits_of, word_of
 from curbcast.functions.clock import hour_number, pickup_calendar
 from curbcast.operators.features import LAGS
 from curbcast.operators.holidays import with_holiday_flag
@@ -69,16 +70,13 @@ def active_hours(trips: DataFrame) -> DataFrame:
     hour = hour_number("pickup_hour")
     words = (
         trips.where(F.col("zone_id").isNotNull())
-        .select("zone_id", F.shiftright(hour, 6).alias("word"), F.pmod(hour, F.lit(64)).cast("int").alias("bit"))
-        .groupBy("zone_id", "word")
-        .agg(F.count("*").alias("trips"), F.expr("bit_or(shiftleft(1L, bit)) AS hours"))
-    )
-    return (
-        words.groupingSets([["word", "zone_id"], ["word"]], "word", "zone_id")
-        .agg(F.sum("trips").alias("trips"), F.bit_count(F.bit_or("hours")).alias("hours"))
-        .groupBy("zone_id")
-        .agg(F.sum("trips").alias("trips"), F.sum("hours").alias("hourly_points"))
+        .groupBy("zone_id", word_of(hour).alias("word"))
+        .agg(F.count("*").alias("trips"), bits_of(hour).alias("hours"))
     )
+    pooled = words.groupBy("word").agg(F.sum("trips").alias("trips"), F.bit_or("hours").alias("hours"))
+    totals = [F.sum("trips").alias("trips"), F.sum(F.bit_count("hours")).alias("hourly_points")]
+    overall = pooled.agg(F.lit(None), *totals).fillna(0, ["trips", "hourly_points"])
+    return words.groupBy("zone_id").agg(*totals).union(overall)
 
 
 def busiest_zones(trips: DataFrame, percent: int = 1) -> DataFrame:

@@ -13,25 +13,40 @@ from curbcast.schemas import CELL_KEY, HISTORY_FEATURES, TRAINING_COLUMNS
 LAGS = (1, DAY, WEEK)
 ROLLING_HOURS = {"avg_24h": DAY, "avg_7d": WEEK, "std_24h": DAY}
 
+# The most trips in a zone for which 24 times the sum of its squared counts cannot overflow.
+_SQUARES_FIT_64_BITS = 600_000_000
+
 
 def _trailing_sum(running: str, hours: int) -> Column:
     """A window's sum as the difference of a running sum, which costs the same for any length."""
     return F.col(running) - F.coalesce(F.lag(running, hours).over(along_block()), F.lit(0))
 
 
-def _sum_so_far(value: Column | str) -> Column:
-    return F.sum(value).over(along_block().rowsBetween(Window.unboundedPreceding, -1))
-
+def _with_history(panel: Panel, after: int = 0) -> DataFrame:
+    """The panel's blocks with lags and rolling statistics, over as many earlier hours as exist.
 
-def _with_history(blocks: DataFrame) -> DataFrame:
-    """Add the lags and the rolling statistics, over as many earlier hours as exist and never the current one."""
-    return blocks.withColumn("so_far", _sum_so_far("trip_count")).withColumns(
-        {
-            **{f"lag_{lag}": F.lag("trip_count", lag).over(along_block()) for lag in LAGS},
-            "rolling_avg_24h": F.try_divide(_trailing_sum("so_far", DAY), F.least("offset", F.lit(DAY))),
-            "rolling_avg_7d": F.try_divide(_trailing_sum("so_far", WEEK), F.least("offset", F.lit(WEEK))),
-            "rolling_std_24h": F.stddev_samp("trip_count").over(along_block().rowsBetween(-DAY, -1)),
-        }
+    With sums S and Q of the last day's n counts and of their squares, ``day_sum`` is S and ``day_spread`` is
+    n*Q - S*S. Both are exact integers, so nothing cancels however large and steady the counts are.
+    """
+    exact = "bigint" if panel.most_trips <= _SQUARES_FIT_64_BITS else "decimal(19,0)"
+    count, earlier = F.col("trip_count").cast(exact), along_block().rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        "day_hours": F.least("offset", F.lit(DAY)),
+        "day_sum": _trailing_sum("so_far", DAY).cast(exact),
+        "day_squares": _trailing_sum("squares_so_far", DAY),
+        "week_sum": _trailing_sum("so_far", WEEK),
+    }
+    statistics = {
+        "rolling_avg_24h": F.expr("try_divide(double(day_sum), day_hours)"),
+        "rolling_avg_7d": F.expr(f"try_divide(week_sum, least(offset, {WEEK}))"),
+        "rolling_std_24h": F.expr("sqrt(try_divide(double(day_spread), day_hours * (day_hours - 1)))"),
+    }
+    return (
+        panel.blocks(WEEK, after)
+        .withColumns({"so_far": F.sum("trip_count").over(earlier), "squares_so_far": F.sum(count * count).over(earlier)})
+        .withColumns({**sums, **{f"lag_{lag}": F.lag("trip_count", lag).over(along_block()) for lag in LAGS}})
+        .withColumn("day_spread", F.expr("day_hours * day_squares - day_sum * day_sum"))
+        .withColumns(statistics)
     )
 
 
@@ -40,14 +55,14 @@ def with_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return with_holiday_flag(rows.withColumns(calendar_features("pickup_datetime")), holidays)
 
 
-def _feature_rows(blocks: DataFrame, holidays: DataFrame) -> DataFrame:
-    return with_calendar(_with_history(blocks).where(f"own AND offset >= {WEEK}"), holidays)
+def _feature_rows(history: DataFrame, holidays: DataFrame) -> DataFrame:
+    return with_calendar(history.where(f"own AND offset >= {WEEK}"), holidays)
 
 
 def hourly_features(panel: Panel, holidays: DataFrame) -> DataFrame:
     """The training columns, then those the panel carries, for every cell with a full week behind it."""
     carried = [name for name in panel.cells.columns if name not in TRAINING_COLUMNS]
-    return _feature_rows(panel.blocks(before=WEEK), holidays).select(*TRAINING_COLUMNS, *carried)
+    return _feature_rows(_with_history(panel), holidays).select(*TRAINING_COLUMNS, *carried)
 
 
 def renewed_features(fact: DataFrame, touched: Column, holidays: DataFrame) -> DataFrame:
@@ -63,8 +78,8 @@ def renewed_features(fact: DataFrame, touched: Column, holidays: DataFrame) -> D
     )
     up_to_here = along_block().rowsBetween(Window.unboundedPreceding, 0)
     last_touched = F.max(F.when(F.col("touched"), F.col("offset"))).over(up_to_here)
-    blocks = Panel.from_cells(nearby).blocks(before=WEEK).withColumn("last_touched", last_touched)
-    affected = _feature_rows(blocks, holidays).where(f"offset - last_touched <= {WEEK}")
+    history = _with_history(Panel.from_cells(nearby)).withColumn("last_touched", last_touched)
+    affected = _feature_rows(history, holidays).where(f"offset - last_touched <= {WEEK}")
     return affected.select(*TRAINING_COLUMNS, "load_timestamp")
 
 
@@ -72,7 +87,7 @@ def look_ahead_features(panel: Panel) -> DataFrame:
     """Features whose ``lag`` columns hold *later* demand. They leak the target and serve only for comparison."""
     leads = {f"lag_{lag}": F.lead("trip_count", lag).over(along_block()) for lag in LAGS}
     return (
-        _with_history(panel.blocks(before=WEEK, after=WEEK))
+        _with_history(panel, after=WEEK)
         .withColumns(leads)
         .where(f"own AND offset >= 2 AND offset < {panel.hours - WEEK}")
         .select(*CELL_KEY, "trip_count", *HISTORY_FEATURES)
@@ -85,7 +100,7 @@ def rolling_statistics(panel: Panel) -> DataFrame:
         F.when(F.col("offset") >= hours, F.col(f"rolling_{name}")).alias(f"full_{name}")
         for name, hours in ROLLING_HOURS.items()
     ]
-    rows = _with_history(panel.blocks(before=WEEK)).where("own")
+    rows = _with_history(panel).where("own")
     return rows.select(*CELL_KEY, "trip_count", *(f"rolling_{name}" for name in ROLLING_HOURS), *full)
 
 
@@ -103,26 +118,15 @@ def differences(panel: Panel) -> DataFrame:
 def spikes(panel: Panel, deviations: int = 3, min_trips: int = 5) -> DataFrame:
     """Hours more than ``deviations`` standard deviations above the mean of the day before.
 
-    With sums S and Q of the n earlier counts and their squares, ``excess`` is n*x - S and ``spread`` n*Q - S*S.
-    Both are integers, so an hour exactly on the threshold is never flagged by a floating-point error.
+    The comparison is made in integers, so an hour exactly on the threshold is never flagged by a rounding error.
     """
-    count = F.col("trip_count").cast("decimal(19,0)")
-    total = _trailing_sum("so_far", DAY).cast("decimal(19,0)")
-    sums = (
-        panel.blocks(before=DAY)
-        .withColumns({"so_far": _sum_so_far("trip_count"), "squares_so_far": _sum_so_far(count * count)})
-        .withColumns({"total": total, "squares": _trailing_sum("squares_so_far", DAY)})
-        .where(f"own AND offset >= {DAY} AND trip_count >= {min_trips}")
-        .withColumns({"excess": count * DAY - F.col("total"), "spread": F.expr(f"{DAY} * squares - total * total")})
-    )
-    flagged = sums.where(f"excess > 0 AND spread > 0 AND {DAY - 1} * excess * excess > {deviations**2 * DAY} * spread")
-    deviation = F.sqrt(F.col("spread").cast("double") / (DAY * (DAY - 1)))
-    return flagged.select(
-        *CELL_KEY,
-        "trip_count",
-        (F.col("total").cast("double") / DAY).alias("rolling_avg_24h"),
-        deviation.alias("rolling_std_24h"),
-        (F.col("excess").cast("double") / DAY / deviation).alias("z_score"),
+    return (
+        _with_history(panel)
+        .withColumn("excess", F.expr(f"{DAY}BD * trip_count - day_sum"))
+        .where(f"own AND offset >= {DAY} AND trip_count >= {min_trips} AND day_spread > 0")
+        .where(f"excess > 0 AND {DAY - 1} * excess * excess > {deviations**2 * DAY}BD * day_spread")
+        .withColumn("z_score", F.expr(f"double(excess) / {DAY} / rolling_std_24h"))
+        .select(*CELL_KEY, "trip_count", "rolling_avg_24h", "rolling_std_24h", "z_score")
     )
 
 

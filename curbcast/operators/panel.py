@@ -50,7 +50,7 @@ class Panel:
     """The series of ``zone_count`` zones over ``hours`` hours, starting at hour number ``first``.
 
     ``cells`` has at most one row per zone and hour. ``counts`` holds the same trips in rows that may repeat a
-    cell, which spares plain sums a shuffle.
+    cell, which spares plain sums a shuffle. No zone has more than ``most_trips`` trips in all.
     """
 
     counts: DataFrame
@@ -59,19 +59,22 @@ class Panel:
     zone_count: int
     first: int
     hours: int
+    most_trips: int
     block_hours: int = BLOCK_HOURS
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Panel:
         """The panel of stored, unique cells. Their other columns are carried along, null in filled hours."""
         per_zone = cells.groupBy("zone_id").agg(
-            F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last")
+            F.min("pickup_datetime").alias("first"),
+            F.max("pickup_datetime").alias("last"),
+            F.sum("trip_count").alias("trips"),
         )
-        zone_count, first, last = per_zone.agg(
-            F.count("*"), hour_number(F.min("first")), hour_number(F.max("last"))
+        zone_count, first, last, most_trips = per_zone.agg(
+            F.count("*"), hour_number(F.min("first")), hour_number(F.max("last")), F.max("trips")
         ).first()
         hours = last - first + 1 if zone_count else 0
-        return cls(cells, cells, cells.select("zone_id").distinct(), zone_count, first or 0, hours)
+        return cls(cells, cells, cells.select("zone_id").distinct(), zone_count, first or 0, hours, most_trips or 0)
 
     @classmethod
     def from_demand(cls, demand: DataFrame) -> Panel:
@@ -219,7 +222,8 @@ def changed_cells(stored: Panel, arrived: Panel) -> DataFrame:
         return arrived.rows()
     first, last = min(stored.first, arrived.first), max(stored.last, arrived.last)
     totals = materialize(add_counts(stored.cells, arrived.cells))
-    merged = replace(arrived, counts=totals, cells=totals, first=first, hours=last - first + 1)
+    most_trips = stored.most_trips + arrived.most_trips
+    merged = Panel(totals, totals, arrived.zones, arrived.zone_count, first, last - first + 1, most_trips)
     known = merged.with_zones(stored.between(stored.last, stored.last).cells.select("zone_id"))
     additions = [
         merged.with_zones(arrived.zones.join(known.zones, "zone_id", "left_anti")),

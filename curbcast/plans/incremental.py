@@ -27,6 +27,8 @@ def follow(
     Progress is the source's version, not a time in the data, so a file with an old time is never skipped.
     """
     (seen,), version = target.mark or (0,), source.version
+    if not version:
+        return
     if rebuild or not seen or source.replaced_since(seen):
         target.replace(stamped(transform(source.read(until=version)), run_time), (version,))
     elif version > seen:

@@ -82,9 +82,7 @@ class Table:
     def read(self, since: int = 0, until: int | None = None) -> DataFrame:
         """The rows in :meth:`folders`. Later writes don't change the returned frame."""
         folders = self.folders(since, until)
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.load(folders, self.format, self.schema, **self.options)
+        return self._load(folders) if folders else small_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, mark: Mark = ()) -> None:
         self._write(rows, _REPLACE, mark)
@@ -96,11 +94,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark = ()) -> None:
         """Insert or replace ``rows`` by key. They are read three times, so materialize costly ones."""
-        months = [month for (month,) in rows.select(self._period()).distinct().collect()]
-        touched = [folder for folder in self.folders() if int(folder.rsplit("=", 1)[1]) in months]
-        if touched:
-            stored = self.spark.read.load(touched, self.format, self.schema, **self.options)
-            rows = stored.join(rows, list(key), "left_anti").unionByName(rows.select(stored.columns))
+        stored = {int(folder.rsplit("=", 1)[1]): folder for folder in self.folders()}
+        revisiting = rows.where(self._period().isin(list(stored)))
+        if stored and (touched := [stored[month] for (month,) in revisiting.select(self._period()).distinct().collect()]):
+            kept = self._load(touched).join(revisiting, list(key), "left_anti")
+            rows = kept.unionByName(rows.select(kept.columns))
         self._write(rows, _MONTHS, mark)
 
     def adopt(self, path: str) -> None:
@@ -109,6 +107,9 @@ class Table:
             raise ValueError("a monthly table needs its own folders")
         self.spark.range(1, numPartitions=1).select(F.lit(path)).write.text(self._next_folder(_ADOPT, ()))
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(folders, self.format, self.schema, **self.options)
+
     def _period(self) -> Column:
         return F.year(self.monthly_by) * 100 + F.month(self.monthly_by)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curbcast.queries.inputs_sql import DEMAND_SERIES
 from curbcast.sources.datasets import DATASETS, dataset_path
 
 TOLERANCE = 1e-9
@@ -25,6 +26,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def series_in(folder: str) -> dict[int, np.ndarray]:
+    """Each zone's gap-free series in the folder's hourly export, by ascending zone."""
+    cells = run_sql(f"WITH {DEMAND_SERIES} FROM series ORDER BY pickup_datetime", folder).to_pandas()
+    return {zone: counts.to_numpy() for zone, counts in cells.groupby("zone_id").trip_count}
+
+
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
