@@ -40,7 +40,7 @@ def load_holidays(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def due_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List each feed's monthly files as loaded, staged or missing."""
     staged = list_files(warehouse.spark, args.landing)
-    return month_files(staged, warehouse.loaded_files.read(), args.run_date, args.lag_months)
+    return month_files(staged, ingestion.load_history(warehouse), args.run_date, args.lag_months)
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -117,6 +117,13 @@ def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return forecasting.run_product(warehouse, staged, None, warehouse.zones.read(), settings).rows()
 
 
+def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the tables, named <layer>_<table>, and the view training_data."""
+    warehouse.register_views()
+    feature_store.training_view(warehouse)
+    return warehouse.spark.sql(args.statement)
+
+
 def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of datasets."""
     return QUERIES[args.name](warehouse.spark, args.datasets)
@@ -127,6 +134,7 @@ _ARGUMENTS = {
     "landing": {"help": "folder of monthly Parquet trip files"},
     "cut": {"type": datetime.fromisoformat, "help": "first hour of the test period"},
     "origins": {"type": datetime.fromisoformat, "nargs": "+", "help": "first hours of the weeks to score"},
+    "statement": {},
     "family": {"choices": _SPACES},
     "into": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
@@ -162,6 +170,7 @@ _COMMANDS = {
     forecast: ["--horizon", "--zones"],
     dashboard: ["--zone-names", "--boroughs", "--start", "--end"],
     run: ["landing", "--learner"],
+    sql: ["statement"],
     query: ["name", "datasets"],
 }
 

@@ -33,7 +33,8 @@ def _numeral(field: TripField) -> Column:
     text = F.col(field.key)
     quoted = F.regexp_replace("data", rf'("{field.key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
     as_written = F.regexp_replace(F.from_json(quoted, f"{field.key} string")[field.key], _VANISHING, "0")
-    return F.when(~text.rlike(_NEEDS_NO_ROUNDING[field.type]), F.regexp_extract(as_written, _NUMERAL, 0)).otherwise(text)
+    unusual = ~text.rlike(_NEEDS_NO_ROUNDING[field.type])
+    return F.when(unusual, F.regexp_extract(as_written, _NUMERAL, 0)).otherwise(text)
 
 
 def _flag(text: Column) -> Column:
@@ -43,8 +44,8 @@ def _flag(text: Column) -> Column:
 def convert(field: TripField) -> Column:
     """The typed value of one of the :func:`field_texts`.
 
-    Numbers, quoted or not, round half away from zero. Times are ``yyyy-MM-dd HH:mm:ss``, optionally with a ``T``
-    or a fraction. Flags are ``Y``, ``N``, ``true`` or ``false`` in any case.
+    Numbers, quoted or not, are rounded half away from zero. Times are ``yyyy-MM-dd HH:mm:ss``, optionally with a
+    ``T`` or a fraction. Flags are ``Y``, ``N``, ``true`` or ``false`` in any case.
     """
     text = F.col(field.key)
     if field.type == TIME:

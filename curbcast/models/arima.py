@@ -36,7 +36,7 @@ def _differenced(series: np.ndarray) -> np.ndarray:
 
 
 def _periodogram(values: np.ndarray, length: int) -> np.ndarray:
-    """Power at the frequencies of a series of ``length``. Tapered ends keep strong frequencies from masking weak ones."""
+    """Power at the frequencies of a series of ``length``. Tapered ends keep strong ones from masking weak ones."""
     from_edge = 0.5 - np.abs((np.arange(len(values)) + 0.5) / max(len(values), 1) - 0.5)
     taper = np.sin(np.pi / 2 * np.minimum(from_edge / _TAPERED_SHARE, 1)) ** 2
     return np.abs(np.fft.rfft(np.pad(values * taper, (0, length - len(values))))) ** 2

@@ -16,6 +16,7 @@ import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -108,11 +109,13 @@ class Shards:
                     settings = candidates[model]
                     residual = target - mean - sum_of_leaves(earlier.value[model], features)
                     draws = np.random.default_rng([settings.seed, stage, shard, 0])
-                    trees = [tree.tobytes() for _, tree in zip(places, shape_trees(bins, residual, settings, shapers, draws))]
+                    proposals = shape_trees(bins, residual, settings, shapers, draws)
+                    trees = [tree.tobytes() for tree in islice(proposals, len(places))]
                     if trees:
                         yield pa.record_batch({"model": [model] * len(trees), "place": list(places), "nodes": trees})
 
-        shaped = self.packed.where(F.col("shard").isin(*duties)).mapInArrow(shape, "model long, place long, nodes binary")
+        on_duty = self.packed.where(F.col("shard").isin(*duties))
+        shaped = on_duty.mapInArrow(shape, "model bigint, place bigint, nodes binary")
         trees = [bytearray() for _ in candidates]
         for model, _, nodes in sorted(shaped.collect()):
             trees[model] += nodes

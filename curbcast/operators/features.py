@@ -30,6 +30,7 @@ def _with_history(panel: Panel, after: int = 0) -> DataFrame:
     """
     exact = "bigint" if panel.most_trips <= _SQUARES_FIT_64_BITS else "decimal(19,0)"
     count, earlier = F.col("trip_count").cast(exact), along_block().rowsBetween(Window.unboundedPreceding, -1)
+    running = {"so_far": F.sum("trip_count").over(earlier), "squares_so_far": F.sum(count * count).over(earlier)}
     sums = {
         "day_hours": F.least("offset", F.lit(DAY)),
         "day_sum": _trailing_sum("so_far", DAY).cast(exact),
@@ -43,7 +44,7 @@ def _with_history(panel: Panel, after: int = 0) -> DataFrame:
     }
     return (
         panel.blocks(WEEK, after)
-        .withColumns({"so_far": F.sum("trip_count").over(earlier), "squares_so_far": F.sum(count * count).over(earlier)})
+        .withColumns(running)
         .withColumns({**sums, **{f"lag_{lag}": F.lag("trip_count", lag).over(along_block()) for lag in LAGS}})
         .withColumn("day_spread", F.expr("day_hours * day_squares - day_sum * day_sum"))
         .withColumns(statistics)
@@ -168,7 +169,7 @@ def advance_state(state: DataFrame, demand: DataFrame) -> DataFrame:
         .withColumn("recency", F.row_number().over(Window.partitionBy("zone_id").orderBy(F.desc("hour"))))
         .where(F.col("recency") <= WEEK)
         .groupBy("zone_id")
-        .agg(F.max("hour").alias("last"), F.map_from_entries(F.collect_list(F.struct("hour", "trip_count"))).alias("counts"))
+        .agg(F.max("hour").alias("last"), F.expr("map_from_entries(collect_list((hour, trip_count))) AS counts"))
     )
     history = F.expr(f"transform(sequence(last - {WEEK - 1}, last), hour -> coalesce(counts[hour], 0)) AS history")
     return with_next_hour_features(weeks.select("zone_id", hour_start(F.col("last") + 1).alias("next_hour"), history))

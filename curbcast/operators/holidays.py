@@ -40,4 +40,5 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame, time: str = "pickup_
 def with_holiday_name(rows: DataFrame, holidays: DataFrame, time: str = "pickup_datetime") -> DataFrame:
     """Add ``is_holiday`` and ``holiday_name``. Names have no size bound, so Spark picks the join by their size."""
     joined = rows.join(holidays, F.to_date(time) == F.col("holiday_date"), "left")
-    return joined.select(*rows.columns, F.col("holiday_date").isNotNull().cast("int").alias("is_holiday"), "holiday_name")
+    is_holiday = F.col("holiday_date").isNotNull().cast("int").alias("is_holiday")
+    return joined.select(*rows.columns, is_holiday, "holiday_name")

@@ -82,7 +82,7 @@ def _test(factor: np.ndarray, head: np.ndarray, length: int) -> dict[str, float]
 
 
 def unit_root_tests(panel: Panel) -> DataFrame:
-    """Test each zone's series and its first two differences; nulls where it is too short, singular or fitted exactly."""
+    """Test each series and its first two differences; nulls where one is too short, singular or fitted exactly."""
     hours, block_hours = panel.hours, panel.block_hours
     testable = {order: lags for order in DIFFERENCES if (lags := most_lags(hours - order)) >= 0}
     overlap = max((order + lags + 1 for order, lags in testable.items()), default=0)

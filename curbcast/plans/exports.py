@@ -21,7 +21,7 @@ _LONGEST_PANEL_LINE = 20 + 19 + 19 + 3
 
 
 def export_panel(panel: Panel, path: str, file_bytes: int = SINGLE_FILE_BYTES) -> Table:
-    """Write ``zone_id,pickup_datetime,trip_count`` for every cell: one file, or several if it exceeds ``file_bytes``."""
+    """Write ``zone_id,pickup_datetime,trip_count`` for every cell: one file, or several beyond ``file_bytes``."""
     # All tasks turn values into text, so that the one that writes a file has little left to do.
     rows = panel.rows().select(*(F.col(name).cast("string") for name in (*CELL_KEY, "trip_count")))
     files = 1

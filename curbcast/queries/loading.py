@@ -68,7 +68,8 @@ FROM staged_trips QUALIFY position <= 5
 
 def watermark_missed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The staged files, and valid trips, that loading by a high-water mark would silently skip."""
-    return audits.watermark_verdicts(read_dataset(spark, folder, "staged_trips"), read_dataset(spark, folder, "raw_trips"))
+    staged, raw = read_dataset(spark, folder, "staged_trips"), read_dataset(spark, folder, "raw_trips")
+    return audits.watermark_verdicts(staged, raw)
 
 
 WATERMARK_MISSED_FILES_SQL = f"""

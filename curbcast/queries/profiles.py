@@ -34,7 +34,8 @@ def demand_summary(spark: SparkSession, folder: str) -> DataFrame:
 DEMAND_SUMMARY_SQL = f"""
 WITH {sql.DEMAND_SERIES}
 SELECT min(pickup_datetime) AS first_hour, max(pickup_datetime) AS last_hour, count(DISTINCT zone_id) AS zones,
-    count(DISTINCT pickup_datetime) AS hours, count(*) AS cells, count(*) - (SELECT count(*) FROM cells) AS filled_cells,
+    count(DISTINCT pickup_datetime) AS hours, count(*) AS cells,
+    count(*) - (SELECT count(*) FROM cells) AS filled_cells,
     min(trip_count) AS min_trips, max(trip_count) AS max_trips, avg(trip_count) AS avg_trips,
     stddev_samp(trip_count) AS stddev_trips
 FROM series

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.sources.tables import Table
 
 # Spark reads its null marker, by default the empty string, as null even in quotes. No text is this noncharacter.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 _EXPORT_OPTIONS = {
     "header": "false",
@@ -25,6 +25,11 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame
     )
 
 
+def read_headerless_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an export from any file or folder, naming and typing its fields by ``schema``."""
+    return spark.read.options(**_EXPORT_OPTIONS).csv(path, schema)
+
+
 def csv_export(spark: SparkSession, path: str, schema: str, time_format: str = "yyyy-MM-dd HH:mm:ss") -> Table:
     """A headerless, uncompressed export. Reading it fails on a malformed line rather than inventing nulls."""
     return Table(spark, path, schema, format="csv", options={**_EXPORT_OPTIONS, "timestampNTZFormat": time_format})

@@ -66,16 +66,15 @@ class Table:
     def folders(self, since: int = 0, until: int | None = None) -> list[str]:
         """The folders that make up the table as of version ``until``, less those it had at version ``since``."""
         live: dict[str, tuple[Write, str]] = {}
-        for write in self._finished():
-            if until is not None and write.version > until:
-                break
-            if write.kind in (_REPLACE, _ADOPT):
-                live.clear()
-            for folder in self._glob(f"{write.path}/{_PARTITION}=*") if self.monthly_by else [write.path]:
-                live[folder.rsplit("/", 1)[1]] = write, folder
+        for write in reversed(self._finished()):
+            if until is None or write.version <= until:
+                for folder in self._glob(f"{write.path}/{_PARTITION}=*") if self.monthly_by else [write.path]:
+                    live.setdefault(folder.rsplit("/", 1)[1], (write, folder))
+                if write.kind in (_REPLACE, _ADOPT):
+                    break
         return [
             self.spark.read.text(folder).first().value if write.kind == _ADOPT else folder
-            for write, folder in live.values()
+            for write, folder in sorted(live.values())
             if write.version > since
         ]
 
@@ -96,7 +95,8 @@ class Table:
         """Insert or replace ``rows`` by key. They are read three times, so materialize costly ones."""
         stored = {int(folder.rsplit("=", 1)[1]): folder for folder in self.folders()}
         revisiting = rows.where(self._period().isin(list(stored)))
-        if stored and (touched := [stored[month] for (month,) in revisiting.select(self._period()).distinct().collect()]):
+        months = revisiting.select(self._period()).distinct().collect() if stored else []
+        if touched := [stored[month] for (month,) in months]:
             kept = self._load(touched).join(revisiting, list(key), "left_anti")
             rows = kept.unionByName(rows.select(kept.columns))
         self._write(rows, _MONTHS, mark)

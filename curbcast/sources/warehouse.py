@@ -48,6 +48,12 @@ class Warehouse:
     def table(self, name: str, schema: str, monthly_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, monthly_by)
 
+    def register_views(self) -> None:
+        """Offer the current state of every table to Spark SQL as ``<layer>_<table>``, such as ``curated_holidays``."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.read().createOrReplaceTempView(table.path.removeprefix(f"{self.root}/").replace("/", "_"))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``reports/<name>`` and return its rows, so that later steps read rather than recompute."""
         report = Table(self.spark, self.path(f"reports/{name}"), rows.schema)

@@ -21,7 +21,11 @@ _DAY_KEY = ["zone_id", "forecast_date"]
 def stream_zone_state(warehouse: Warehouse, demand: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per zone with its last week and the history features of the hour after its latest."""
     table = warehouse.zone_state
-    return start_stream(demand, table, lambda batch, mark: table.replace(advance_state(table.read(), batch), mark), every)
+
+    def absorb(batch: DataFrame, mark: Mark) -> None:
+        table.replace(advance_state(table.read(), batch), mark)
+
+    return start_stream(demand, table, absorb, every)
 
 
 def stream_forecast_monitor(

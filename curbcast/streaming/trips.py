@@ -18,7 +18,7 @@ from curbcast.streaming.runner import start_stream
 
 
 def stream_raw_trips(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append every staged row to the raw table."""
+    """Append every staged row to the raw table. The stream doesn't know of files that a batch job has loaded."""
     return start_stream(to_raw_rows(staged), warehouse.raw_trips, warehouse.raw_trips.append, every)
 
 
@@ -32,7 +32,8 @@ def stream_delivered_trips(warehouse: Warehouse, raw: DataFrame, every: str | No
             trips = materialize(trips)
             # A copy has its original's load time, so files of other loads are skipped by their statistics.
             first, last = (trips.select(bound("load_timestamp")).scalar() for bound in (F.min, F.max))
-            trips = trips.join(table.read().where(F.col("load_timestamp").between(first, last)), DELIVERY_KEY, "left_anti")
+            stored = table.read().where(F.col("load_timestamp").between(first, last))
+            trips = trips.join(stored, DELIVERY_KEY, "left_anti")
         table.append(stamped(trips), mark)
 
     return start_stream(clean_raw_trips(raw), table, absorb, every)

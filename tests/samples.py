@@ -56,7 +56,8 @@ def write_datasets(folder: Path, **rows: Sequence[dict]) -> str:
 
 def write_trip_file(path: Path, trips: Sequence[dict]) -> None:
     """Write trips as a feed would publish them."""
-    _write_parquet(path, [{field.key: row.get(field.staged_column) for field in TRIP_FIELDS} for row in trips], TRIP_FILE)
+    records = [{field.key: row.get(field.staged_column) for field in TRIP_FIELDS} for row in trips]
+    _write_parquet(path, records, TRIP_FILE)
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
@@ -71,7 +72,8 @@ def trip(pickup: datetime | None, zone: int | None = 1, **fields: object) -> dic
 
 def random_trips(first: datetime, hours: int, zones: Sequence[int], count: int, seed: int = 0) -> list[dict]:
     draws = np.random.default_rng(seed)
-    return [trip(first + timedelta(minutes=int(draws.integers(hours * 60))), int(draws.choice(zones))) for _ in range(count)]
+    minutes = draws.integers(hours * 60, size=count).tolist()
+    return [trip(first + timedelta(minutes=minute), int(draws.choice(zones))) for minute in minutes]
 
 
 def staged_file(name: str, modified: datetime, trips: Sequence[dict], first_row: int = 1) -> list[dict]:
@@ -84,7 +86,7 @@ def as_raw(staged: Sequence[dict]) -> list[dict]:
 
     def document(row: dict) -> str:
         values = {field.key: row[field.staged_column] for field in TRIP_FIELDS if field.staged_column in row}
-        broken = {key: str(value) for key, value in values.items() if isinstance(value, float) and not math.isfinite(value)}
+        broken = {key: str(value) for key, value in values.items() if str(value) in ("nan", "inf", "-inf")}
         return json.dumps({**values, **broken}, default=str)
 
     return [{**row, "data": document(row), "load_timestamp": row["file_last_modified"]} for row in staged]
@@ -112,9 +114,9 @@ def rhythmic(hours: int, level: float, seed: int) -> np.ndarray:
 
 
 def forecast_rows(predictions: Mapping[int, Sequence[float]], start: datetime) -> list[dict]:
-    cells = ((zone, start + hour * HOUR, value) for zone, line in predictions.items() for hour, value in enumerate(line))
+    cells = [(zone, start + n * HOUR, trips) for zone, line in predictions.items() for n, trips in enumerate(line)]
     return [
-        {"zone_id": zone, "year": at.year, "month": at.month, "dayofmonth": at.day, "hour": at.hour, "trip_count": value}
+        dict(zone_id=zone, year=at.year, month=at.month, dayofmonth=at.day, hour=at.hour, trip_count=value)
         for zone, at, value in cells
     ]
 
@@ -137,7 +139,9 @@ def _awkward_trips() -> tuple[list[dict], list[dict]]:
         trip(datetime(2026, 1, 1), 79),
     ]
     october = staged_file(
-        "raw/a_tripdata_2024-10.parquet", datetime(2024, 12, 1), random_trips(datetime(2024, 10, 14, 6), 500, [1, 2], 80)
+        "raw/a_tripdata_2024-10.parquet",
+        datetime(2024, 12, 1),
+        random_trips(datetime(2024, 10, 14, 6), 500, [1, 2], 80),
     )
     december = staged_file(
         "raw/late_drop_2020-01/a_tripdata_2024-12.parquet",
@@ -182,7 +186,8 @@ def awkward_datasets() -> dict[str, list[dict]]:
     unzoned = [{"zone_id": None, "pickup_datetime": datetime(2025, month, 1), "trip_count": 5} for month in (1, 12)]
     line = [(-1.2, -0.3, 0.0, 2.0, 2.0001, 7.5)[hour % 6] for hour in range(168)]
     predictions = {**{zone: line for zone in range(1, 14)}, 14: [-5.5] * 30, 99: [900.0] * 168}
-    names = ["Lantern Cross Terminal", "Lantern Cross Terminal", "lantern cross terminal ", None, "", "Ｚ", "😀", 'a,"b"\n']
+    names = [*["Lantern Cross Terminal"] * 2, "lantern cross terminal ", None, "", "Ｚ", "😀", 'a,"b"\n']
+    shapes = [(1, "b"), (1, "B"), (1, "b"), (1, None), (2, None), (None, "x"), (99, "y"), (50, "z")]
     boroughs = ["Corvane", "Aldermoor", None, "n/a", "corvane", "Brinewick", ""]
     staged, raw = _awkward_trips()
     return {
@@ -194,10 +199,7 @@ def awkward_datasets() -> dict[str, list[dict]]:
             {"locationid": zone, "zone": names[zone % len(names)], "borough": boroughs[zone % len(boroughs)]}
             for zone in range(1, 17)
         ],
-        "zone_shapes": [
-            {"locationid": zone, "geometry": geometry}
-            for zone, geometry in [(1, "b"), (1, "B"), (1, "b"), (1, None), (2, None), (None, "x"), (99, "y"), (50, "z")]
-        ],
+        "zone_shapes": [{"locationid": zone, "geometry": geometry} for zone, geometry in shapes],
         "holiday_calendar": calendar_rows(
             ("b day", "2025/08/11"),
             ("Z day", "2025/08/11"),

@@ -24,7 +24,8 @@ def test_from_published_files_to_the_dashboard(command, warehouse, tmp_path):
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Quay,\n2,South,Hill,\n")
 
     def statuses():
-        return [row.status for row in command("due-files", landing, "--run-date", "2025-04-15").sort("file_month").collect()]
+        months = command("due-files", landing, "--run-date", "2025-04-15")
+        return [row.status for row in months.sort("file_month").collect()]
 
     assert command("load-zones", tmp_path / "zones.csv").count() == 2
     assert statuses() == ["staged", "missing"]
@@ -33,6 +34,7 @@ def test_from_published_files_to_the_dashboard(command, warehouse, tmp_path):
     assert command("quarantine", landing).count() == 1
     assert command("repair", landing).first().rows_kept == 903
     assert command("export-panel").count() == 2 * 480
+    assert command("sql", "SELECT sum(trip_count) AS trips FROM analytics_hourly_fact").first().trips == 902
     assert command("explore").count() == 2
     assert command("run", landing).count() == 2 * 168
     assert command("forecast", "--horizon", 30).count() == 2 * 30

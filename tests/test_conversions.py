@@ -30,7 +30,8 @@ CASES = {
         "0e50": Decimal("0.00"),
         '"1e-999999999"': Decimal("0.00"),
         **dict.fromkeys(["999999999999999999.995", "1e30", "1e400", '"1e999999999"', '"NaN"', '"Infinity"']),
-        **dict.fromkeys(['"12,40"', '""', '" 1"', '"1\\n"', '"1d"', '"٣"', "true", "null", "[1]", '{"fare_amount": 1}']),
+        **dict.fromkeys(['"12,40"', '""', '" 1"', '"1\\n"', '"1d"', '"٣"']),
+        **dict.fromkeys(["true", "null", "[1]", '{"fare_amount": 1}']),
     },
     "passenger_count": {
         "1.0": 1,

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from curbcast.operators.curate import flatten_trips
+from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.features import hourly_features
 from curbcast.operators.panel import hourly_counts
 from curbcast.queries.catalog import QUERIES
@@ -49,6 +50,13 @@ def test_the_latest_state_reads_only_the_last_week_of_cells(inputs, plan_of):
     assert "GreaterThanOrEqual(pickup_datetime,2025-09-07T00:00)" in plan_of(QUERIES["latest_state"](*inputs))
 
 
+def test_a_cached_dashboard_answers_from_memory_until_it_is_released(inputs, plan_of):
+    dashboard = Dashboard.of(read_dataset(*inputs, "zone_forecast"), read_dataset(*inputs, "zone_lookup"))
+    with dashboard.cached() as cached:
+        assert "InMemoryTableScan" in plan_of(cached.select(boroughs=["Corvane"]).top_zones())
+    assert "InMemoryTableScan" not in plan_of(dashboard.top_zones())
+
+
 def test_the_preview_is_cut_down_before_the_shuffle(inputs, plan_of):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(QUERIES["stage_preview"](*inputs), "simple"))
 

@@ -67,4 +67,5 @@ def test_a_stop_between_the_monitors_two_tables_counts_nothing_twice(spark, ware
     assert (warehouse.forecast_actuals.mark, warehouse.forecast_monitor.mark) == ((0,), ())
     stop_after_writes(2)
     run()
-    assert_same_rows(warehouse.forecast_monitor.read(), run_sql(streams.STREAM_FORECAST_MONITOR_SQL, folders["awkward"]))
+    expected = run_sql(streams.STREAM_FORECAST_MONITOR_SQL, folders["awkward"])
+    assert_same_rows(warehouse.forecast_monitor.read(), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbcast.plans.dimensions import load_holidays, load_zones
 from curbcast.plans.exports import export_panel
 from curbcast.schemas import HOURLY_DEMAND
-from curbcast.sources.csv_files import csv_export
+from curbcast.sources.csv_files import csv_export, read_headerless_csv
 from curbcast.sources.landing import list_files, read_landing
 from curbcast.sources.scratch import shared_folder
 from tests.comparison import assert_same_rows
@@ -70,7 +70,8 @@ def test_adopted_files_are_read_in_place(spark, warehouse, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -80,7 +81,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_landing_files_are_read_with_their_metadata(spark, tmp_path):
     landing, expected = tmp_path / "landing area", []
     for name in ("a_tripdata_2025-03.parquet", "late drop+1%/b_tripdata_2025-03.parquet"):
-        trips, modified = [trip(datetime(2025, 3, 9, 2, minute), airport_fee=1.5) for minute in range(3)], datetime(2025, 7, 1, 2)
+        trips = [trip(datetime(2025, 3, 9, 2, minute), airport_fee=1.5) for minute in range(3)]
+        modified = datetime(2025, 7, 1, 2)
         write_trip_file(landing / name, trips)
         os.utime(landing / name, (0, modified.replace(tzinfo=timezone.utc).timestamp()))
         expected += staged_file(name, modified, trips)
@@ -96,7 +98,8 @@ ZONE_HEADER = '"LocationID","Borough","Zone","service_zone"\n'
 
 def test_zone_names_survive_loading(warehouse, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_text(ZONE_HEADER + '1,"n/a"," Å, ""b""\n\\",\n2,"","twin","x"\n3,,"twin","x"\n4,"x",,""\n', encoding="utf-8")
+    lines = '1,"n/a"," Å, ""b""\n\\",\n2,"","twin","x"\n3,,"twin","x"\n4,"x",,""\n'
+    path.write_text(ZONE_HEADER + lines, encoding="utf-8")
     load_zones(warehouse, str(path))
     assert sorted(map(tuple, load_zones(warehouse, str(path)).collect())) == [
         (1, ' Å, "b"\n\\', "n/a", None, 1),
@@ -130,6 +133,7 @@ def test_the_panel_export_is_one_plain_file_unless_it_is_too_large(spark, tmp_pa
     (file,) = tmp_path.glob("v000001*/*.csv")
     lines = file.read_text().splitlines()
     assert len(lines) == 800 and "1,2025-02-26 05:00:00,3" in lines and "1,2025-03-09 02:00:00,0" in lines
+    assert_same_rows(read_headerless_csv(spark, str(file), HOURLY_DEMAND), panel.rows())
 
     export_panel(panel, str(tmp_path), file_bytes=file.stat().st_size)
     export = export_panel(panel, str(tmp_path), file_bytes=file.stat().st_size - 1)
