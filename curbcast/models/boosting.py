@@ -1,14 +1,14 @@
 """Gradient boosting in a fixed number of passes over the training rows, however many trees are asked for.
 
 Boosting that chooses every split from all rows reads them once per tree level: 3,200 times for 400 trees of depth
-8. Here Spark deals the rows into random shards of bounded size, and trees are added in three stages of two jobs:
+8. Here Spark deals the rows into random shards of bounded size, each a miniature of the whole, and trees are added
+in three stages of two passes:
 
-1. *Shape.* Several shards each propose the splits of some of the stage's trees. A shard is a uniform sample of the
-   rows, and every stage turns to other shards.
+1. *Shape.* Several shards each propose the splits of some of the stage's trees. Every stage turns to other shards.
 2. *Weigh.* Every shard sends its rows through the new trees in order and totals the residuals in each leaf. Spark
    sums the totals, so that every leaf value rests on all training rows.
 
-Many models can share the same jobs, which is what makes a parameter search affordable. Shards are checkpointed and
+Many models can share the same passes, which is what makes a parameter search affordable. Shards are checkpointed and
 all draws are seeded by shard, so a task that is run again gives the same answer.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.arrays import to_matrix
-from curbcast.models.model import DemandModel
+from curbcast.models.model import DemandModel, TargetSummary
 from curbcast.models.settings import BoostingSettings
 from curbcast.models.trees import NODE, bin_features, leaf_totals, shape_trees, sum_of_leaves
 from curbcast.schemas import CELL_KEY, FEATURES, TARGET
@@ -34,17 +34,21 @@ from curbcast.sources.scratch import materialize
 # The share of a model's trees that exists after each stage.
 _STAGES = (0.2, 0.5, 1.0)
 _SHAPERS = 8
+_FEWEST_TREES_PER_SHAPER = 5
 _SMALL_SHARD_ROWS = 4_096
 _SHARD_ROWS = 65_536
 _MOST_TASKS = 8_192
+# The room that a shard has for copies of extreme rows: a share of its own rows, but enough to fill some leaves.
+_SPARE_SHARE = 0.25
+_FEWEST_SPARE_ROWS = 1_024
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard's number, feature matrix and targets."""
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each shard's number, feature matrix, targets and weights."""
     for batch in batches:
         for shard, cells in zip(batch["shard"].to_pylist(), batch["cells"]):
-            rows = np.frombuffer(cells.as_buffer()).reshape(-1, len(FEATURES) + 1)
-            yield shard, np.asfortranarray(rows[:, :-1]), rows[:, -1].copy()
+            rows = np.asfortranarray(np.frombuffer(cells.as_buffer()).reshape(-1, len(FEATURES) + 2))
+            yield shard, rows[:, :-2], rows[:, -2], rows[:, -1]
 
 
 @dataclass(frozen=True)
@@ -53,14 +57,21 @@ class Shards:
 
     packed: DataFrame
     tasks: int
-    row_count: int
-    mean: float
+    target: TargetSummary
 
     @classmethod
-    def deal(cls, rows: DataFrame, row_count: int, mean: float, shard_rows: int = _SHARD_ROWS) -> "Shards":
-        """Deal by a hash of zone and hour, which spreads the busiest zone as evenly as any other."""
-        few = min(_SHAPERS, math.ceil(row_count / _SMALL_SHARD_ROWS))
-        tasks = min(max(2, few, math.ceil(row_count / shard_rows)), _MOST_TASKS)
+    def deal(cls, rows: DataFrame, target: TargetSummary, shard_rows: int = _SHARD_ROWS) -> "Shards":
+        """Deal the rows out by a hash of zone and hour.
+
+        The hours of a very busy zone are few but hold most of the squared error, and spread thinly they would never
+        fill a leaf. Rows far from the mean therefore go to several shards, which share their weight. Every row
+        still counts the same in total, and the copies add at most a quarter to all but tiny inputs.
+        """
+        few = min(_SHAPERS, math.ceil(target.rows / _SMALL_SHARD_ROWS))
+        tasks = min(max(2, few, math.ceil(target.rows * (1 + _SPARE_SHARE) / shard_rows)), _MOST_TASKS)
+        spare = max(_SPARE_SHARE, _FEWEST_SPARE_ROWS * tasks / target.rows)
+        extremeness = (F.col(TARGET) - target.mean) ** 2 / (target.variance or 1)
+        copies = F.least(F.floor(extremeness * spare) + 1, F.lit(tasks))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, matrices = TaskContext.get().partitionId(), (to_matrix(batch["row"]) for batch in batches)
@@ -71,12 +82,14 @@ class Shards:
                 shard += tasks
 
         packed = (
-            rows.repartition(tasks, *CELL_KEY)
+            rows.withColumn("copies", copies)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .repartitionById(tasks, F.pmod(F.hash(*CELL_KEY) + F.col("copy"), F.lit(tasks)).cast("int"))
             .sortWithinPartitions(F.xxhash64(*CELL_KEY), *CELL_KEY)
-            .select(F.array(*FEATURES, TARGET).cast("array<double>").alias("row"))
+            .select(F.array(*FEATURES, TARGET, tasks / F.col("copies")).cast("array<double>").alias("row"))
             .mapInArrow(pack, "shard bigint, cells binary")
         )
-        return cls(materialize(packed), tasks, row_count, mean)
+        return cls(materialize(packed), tasks, target)
 
     def fit(self, candidates: Sequence[BoostingSettings]) -> list[DemandModel]:
         """Fit one model per candidate. Each comes out the same as if it were fitted alone."""
@@ -88,28 +101,29 @@ class Shards:
             grown = [np.concatenate(parts) for parts in zip(grown, added)]
             earlier.destroy()
         return [
-            DemandModel(settings, self.row_count, self.mean, self.mean, nodes)
+            DemandModel(settings, self.target.rows, self.target.mean, self.target.mean, nodes)
             for settings, nodes in zip(candidates, grown)
         ]
 
     def _shape(self, candidates: Sequence[BoostingSettings], stage: int, earlier: Broadcast) -> list[np.ndarray]:
         """The stage's trees of every candidate, still without leaf values."""
-        mean, shapers = self.mean, min(_SHAPERS, self.tasks)
+        mean = self.target.mean
         duties: dict[int, dict[int, range]] = {}
         for model, settings in enumerate(candidates):
             first, stop = (round(settings.trees * share) for share in (0, *_STAGES)[stage : stage + 2])
-            turn = zlib.crc32(repr(settings).encode()) + stage * shapers
+            shapers = max(1, min(_SHAPERS, self.tasks, (stop - first) // _FEWEST_TREES_PER_SHAPER))
+            turn = zlib.crc32(repr(settings).encode()) + stage * (_SHAPERS + 1)
             for lane in range(shapers):
                 duties.setdefault((turn + lane) % self.tasks, {})[model] = range(first + lane, stop, shapers)
 
         def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, features, target in _unpack(batches):
+            for shard, features, target, weight in _unpack(batches):
                 bins = bin_features(features)
                 for model, places in duties[shard].items():
                     settings = candidates[model]
                     residual = target - mean - sum_of_leaves(earlier.value[model], features)
                     draws = np.random.default_rng([settings.seed, stage, shard, 0])
-                    proposals = shape_trees(bins, residual, settings, shapers, draws)
+                    proposals = shape_trees(bins, residual, weight, settings, places.step, draws)
                     trees = [tree.tobytes() for tree in islice(proposals, len(places))]
                     if trees:
                         yield pa.record_batch({"model": [model] * len(trees), "place": list(places), "nodes": trees})
@@ -125,16 +139,16 @@ class Shards:
         self, candidates: Sequence[BoostingSettings], stage: int, earlier: Broadcast, shaped: list[np.ndarray]
     ) -> list[np.ndarray]:
         """The same trees with leaf values from all shards. Nodes are numbered on across the candidates."""
-        mean, proposed = self.mean, self.packed.sparkSession.sparkContext.broadcast(shaped)
+        mean, proposed = self.target.mean, self.packed.sparkSession.sparkContext.broadcast(shaped)
         starts = np.cumsum([0, *map(len, shaped)])
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((2, starts[-1]))
-            for shard, features, target in _unpack(batches):
+            for shard, features, target, weight in _unpack(batches):
                 for model, settings in enumerate(candidates):
                     residual = target - mean - sum_of_leaves(earlier.value[model], features)
                     draws = np.random.default_rng([settings.seed, stage, shard, 1])
-                    reached = leaf_totals(proposed.value[model], features, residual, settings, draws)
+                    reached = leaf_totals(proposed.value[model], features, residual, weight, settings, draws)
                     totals[:, starts[model] : starts[model + 1]] += reached
             leaves = np.flatnonzero(totals[1])
             yield pa.record_batch({"leaf": leaves, "residual": totals[0, leaves], "rows": totals[1, leaves]})

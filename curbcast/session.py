@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Trips compress well and are costly to parse, so even a few megabytes are worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of each column expression costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,9 @@ from tests.samples import Stopped, awkward_datasets, write_datasets
 def spark() -> SparkSession:
     """The session's zone has daylight saving, so any step that depends on the zone shows up."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The tests run thousands of tiny jobs, which end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
