@@ -24,8 +24,15 @@ COEFFICIENTS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
 _LOST_TO_DIFFERENCING = DAY + 1
 _SHORTEST_SERIES = 3 * DAY
 _TAPERED_SHARE = 0.25
-_LARGEST_COEFFICIENT = 0.99
-_ITERATIONS = 60
+_LARGEST_COEFFICIENT = 0.999
+_ITERATIONS = 40
+_ZONES_AT_ONCE = 32
+# The likelihood often has two peaks. At one, ``ma`` undoes the hourly difference and demand returns to its daily
+# profile; at the other, every surprise lasts for ever. That ruins long forecasts from an unusual hour, so the second
+# peak is taken only if it lowers the one-step error variance by about a tenth.
+_REVERTING_START = (0.7, 0.0, -0.98, -0.9)
+_WANDERING_START = (0.0, 0.0, -0.5, -0.5)
+_WANDERING_HANDICAP = 0.1
 # For each coefficient, its step back and whether its factor divides (-1) or multiplies (1) the spectrum.
 _STEP_BACK = np.array([1, DAY, 1, DAY])
 _SIDE = np.array([-1, -1, 1, 1])
@@ -42,8 +49,8 @@ def _periodogram(values: np.ndarray, length: int) -> np.ndarray:
     return np.abs(np.fft.rfft(np.pad(values * taper, (0, length - len(values))))) ** 2
 
 
-def _fit(power: np.ndarray, length: int) -> np.ndarray:
-    """Each zone's coefficients by damped Fisher scoring, given a row of periodogram values per zone."""
+def _descend(power: np.ndarray, length: int, start: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Each zone's coefficients and loss after damped Fisher scoring, given a row of periodogram values per zone."""
     cosine = np.cos(2 * np.pi * np.fft.rfftfreq(length) * _STEP_BACK[:, None])
     power = np.where(power.any(axis=1, keepdims=True), power, 1.0)
 
@@ -57,7 +64,7 @@ def _fit(power: np.ndarray, length: int) -> np.ndarray:
         descent = slopes @ (ratio / ratio.mean(axis=1, keepdims=True))[:, :, None]
         return np.log(ratio.mean(axis=1)) + np.log(spectrum).mean(axis=1), descent, slopes @ slopes.transpose(0, 2, 1)
 
-    coefficients, damping = np.tile([0.0, 0.0, -0.5, -0.5], (len(power), 1)), np.full(len(power), length / 10)
+    coefficients, damping = np.tile(start, (len(power), 1)), np.full(len(power), length / 10)
     loss, descent, information = assess(coefficients)
     for _ in range(_ITERATIONS):
         # A coefficient that presses against its bound stays there while the others move.
@@ -70,26 +77,49 @@ def _fit(power: np.ndarray, length: int) -> np.ndarray:
         for kept, tried in zip((coefficients, loss, descent, information), (trial, *outcome)):
             kept[better] = tried[better]
         damping = np.clip(damping * np.where(better, 0.3, 5), 1e-3, 1e12)
-    return coefficients
+    return coefficients, loss
+
+
+def _fit(power: np.ndarray, length: int) -> np.ndarray:
+    reverting, reverting_loss = _descend(power, length, _REVERTING_START)
+    wandering, wandering_loss = _descend(power, length, _WANDERING_START)
+    return np.where((wandering_loss + _WANDERING_HANDICAP < reverting_loss)[:, None], wandering, reverting)
+
+
+def _looking_back(values: np.ndarray, now: int | np.ndarray, hourly: np.ndarray, daily: np.ndarray) -> np.ndarray:
+    """The terms of (1 + hourly B)(1 + daily B^24) applied to ``values``, other than the current value itself."""
+    return hourly * values[now - 1] + daily * (values[now - DAY] + hourly * values[now - DAY - 1])
+
+
+def _shocks(unexplained: np.ndarray, ma: np.ndarray, seasonal_ma: np.ndarray) -> np.ndarray:
+    """The smallest shocks, by hour and zone, whose moving average is ``unexplained``; 25 precede its first hour.
+
+    Taking those 25 for zero would tie the forecast to the first day, since ``seasonal_ma`` tends to be near -1.
+    So the recursion also tracks the response to each of them, and least squares picks their values.
+    """
+    unknown = np.eye(_LOST_TO_DIFFERENCING)
+    paths = np.zeros((len(unknown) + len(unexplained), len(ma), len(unknown) + 1))
+    paths[: len(unknown), :, :-1], paths[len(unknown) :, :, -1] = unknown[:, None], unexplained
+    for now in range(len(unknown), len(paths)):
+        paths[now] -= _looking_back(paths, now, ma[:, None], seasonal_ma[:, None])
+    products = paths.transpose(1, 2, 0) @ paths.transpose(1, 0, 2)
+    initial = np.linalg.solve(products[:, :-1, :-1], -products[:, :-1, -1:])
+    return paths[:, :, -1] + np.einsum("hzk,zk->hz", paths[:, :, :-1], initial[:, :, 0])
 
 
 def _extend(history: np.ndarray, coefficients: np.ndarray, horizon: int) -> np.ndarray:
     """Recover the shocks in each zone's history, then run the model on with no further shocks."""
     ar, seasonal_ar, ma, seasonal_ma = coefficients.T
-    known = history.shape[1]
+    known = np.arange(_LOST_TO_DIFFERENCING, history.shape[1])
     series = np.pad(history.T, ((0, horizon), (0, 0)))
-    changes = np.pad(_differenced(history).T, ((_LOST_TO_DIFFERENCING, horizon), (0, 0)))
-    shocks = np.zeros_like(series)
-    for now in range(_LOST_TO_DIFFERENCING, known + horizon):
-        hour, day, both = now - 1, now - DAY, now - DAY - 1
-        expected = ar * changes[hour] + seasonal_ar * (changes[day] - ar * changes[both])
-        expected += ma * shocks[hour] + seasonal_ma * (shocks[day] + ma * shocks[both])
-        if now < known:
-            shocks[now] = changes[now] - expected
-        else:
-            changes[now] = expected
-            series[now] = expected + series[hour] + series[day] - series[both]
-    return series[known:].T
+    changes = np.zeros_like(series)
+    changes[known] = _differenced(history).T
+    shocks = _shocks(changes[known] + _looking_back(changes, known, -ar, -seasonal_ar), ma, seasonal_ma)
+    shocks = np.pad(shocks, ((0, horizon), (0, 0)))
+    for now in range(history.shape[1], len(series)):
+        changes[now] = _looking_back(shocks, now, ma, seasonal_ma) - _looking_back(changes, now, -ar, -seasonal_ar)
+        series[now] = changes[now] + series[now - 1] + series[now - DAY] - series[now - DAY - 1]
+    return series[history.shape[1] :].T
 
 
 def fit_seasonal_arima(panel: Panel) -> DataFrame:
@@ -102,7 +132,7 @@ def fit_seasonal_arima(panel: Panel) -> DataFrame:
             yield pa.record_batch({"zone_id": batch["zone_id"], "power": to_lists(np.array(power))})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16):
+        for batch in slices(batches, _ZONES_AT_ONCE):
             coefficients = _fit(to_matrix(batch["power"]), length)
             yield pa.record_batch({"zone_id": batch["zone_id"], "coefficients": to_lists(coefficients)})
 
@@ -124,7 +154,7 @@ def seasonal_arima_forecast(panel: Panel, horizon: int) -> DataFrame:
     """Fit on the whole panel and forecast the hours after it, starting from the last block's worth of history."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, _ZONES_AT_ONCE):
             future = _extend(to_matrix(batch["history"]), to_matrix(batch["coefficients"]), horizon)
             yield batch.select(["zone_id", "coefficients"]).append_column("future", to_lists(future))
 

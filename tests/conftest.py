@@ -44,6 +44,7 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "small": str(root / "sf0.001"),
         "medium": str(root / "sf0.01"),
+        "large": str(root / "sf0.1"),
         "awkward": write_datasets(tmp_path_factory.mktemp("awkward"), **awkward_datasets()),
         "empty": write_datasets(tmp_path_factory.mktemp("empty")),
     }

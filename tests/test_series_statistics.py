@@ -148,7 +148,7 @@ def test_seasonal_arima_continues_exact_patterns(spark):
     assert [row.prediction for row in forecast] == close([count for line in series.values() for count in line[200:]])
 
 
-@pytest.mark.parametrize("datasets", ["small", "medium"])
+@pytest.mark.parametrize("datasets", ["small", "medium", "large"])
 @pytest.mark.parametrize("query", ["seasonal_arima_forecast"])
 def test_seasonal_arima_beats_each_zones_mean_on_held_out_hours(result, folders, query, datasets):
     rows, series = result(query, datasets).to_pandas(), series_in(folders[datasets])
