@@ -11,7 +11,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from curbcast.models.settings import CANDIDATES, MLLIB, PRODUCTION, SHARDED
-from curbcast.models.store import ModelStore
 from curbcast.models.tuning import DEPTHWISE_SPACE, LEAFWISE_SPACE
 from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.ingest import month_files
@@ -88,10 +87,9 @@ def tune(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return _experiment(warehouse, args.cut).tune(_SPACES[args.family], args.draws)
 
 
-def train(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Train the production model on the training view, save it and list its files."""
+def train(warehouse: Warehouse, args: Namespace) -> None:
+    """Train the production model on the training view, save it and log its files."""
     forecasting.train_model(warehouse, replace(PRODUCTION, learner=args.learner))
-    return ModelStore(warehouse).files()
 
 
 def retrain(warehouse: Warehouse, args: Namespace) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.arrays import slices, to_lists, to_matrix
 from curbcast.functions.clock import DAY, hour_start
+from curbcast.operators.frames import never_broadcast
 from curbcast.operators.panel import Panel
 
 COEFFICIENTS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
@@ -160,7 +161,7 @@ def seasonal_arima_forecast(panel: Panel, horizon: int) -> DataFrame:
 
     return (
         panel.history(max(panel.block_hours, _SHORTEST_SERIES))
-        .join(fit_seasonal_arima(panel), "zone_id")
+        .join(never_broadcast(fit_seasonal_arima(panel)), "zone_id")
         .mapInArrow(extend, "zone_id bigint, coefficients array<double>, future array<double>")
         .select("*", F.posexplode("future").alias("ahead", "prediction"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.arrays import to_lists, to_matrix
-from curbcast.operators.panel import BLOCK_KEY, Panel
+from curbcast.operators.panel import Panel
 
 MAX_LAG = 50
 
@@ -35,8 +35,7 @@ def correlograms(panel: Panel, max_lag: int = MAX_LAG) -> DataFrame:
     padding = F.expr(f"array_repeat(0D, greatest({max_lag} - block * {panel.block_hours}, 0))")
     centred = F.concat(padding, F.transform("values", lambda value: value - F.col("mean")))
     hours = (
-        panel.segments(before=max_lag)
-        .join(panel.per_block(means), BLOCK_KEY, "left")
+        panel.attach(panel.segments(before=max_lag), means)
         .select("zone_id", centred.alias("x"))
         .selectExpr("*", f"explode(sequence({max_lag}, size(x) - 1)) AS t")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import WEEK, day_of_week, hour_start
-from curbcast.operators.panel import BLOCK_KEY, Panel, along_block
+from curbcast.operators.panel import Panel, along_block
 from curbcast.schemas import CELL_KEY
 
 # How each kind of decomposition takes a component out of a value.
@@ -53,9 +53,9 @@ def _seasons(trended: DataFrame) -> DataFrame:
 def _decompose(panel: Panel, kind: str) -> DataFrame:
     trended, remove = _with_trend(panel), _REMOVE[kind]
     cycle = F.sort_array(F.collect_list(F.struct("phase", kind)))[kind].alias("cycle")
-    cycles = panel.per_block(_seasons(trended).groupBy("zone_id").agg(cycle))
+    cycles = _seasons(trended).groupBy("zone_id").agg(cycle)
     seasonal = F.col("cycle")[F.col("phase")]
-    return trended.join(cycles, BLOCK_KEY).select(
+    return panel.attach(trended, cycles).select(
         *CELL_KEY,
         F.col("trip_count").alias("observed"),
         "trend",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.bitsets import bits_of, word_of
-from curbcast.functions.clock import hour_number, pickup_calendar
+from curbcast.functions.clock import hour_number, pickup_calendar, wall_time
+from curbcast.operators.curate import clean_staged_trips
 from curbcast.operators.features import LAGS
 from curbcast.operators.holidays import with_holiday_flag
 from curbcast.operators.panel import hourly_counts
@@ -56,9 +59,11 @@ def counts_by_load(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     return with_holiday_flag(counts, holidays).select(*CELL_KEY, "load_timestamp", "is_holiday", "trip_count", loads)
 
 
-def counts_outside_year(trips: DataFrame, year: int) -> DataFrame:
-    """The cells with trips in any other year."""
-    counts = hourly_counts(trips.where(F.year("pickup_hour") != year))
+def counts_outside_year(staged: DataFrame, year: int) -> DataFrame:
+    """The cells with valid staged trips in any other year. The year is a range of times, so the scan can skip it."""
+    pickup = F.col("tpep_pickup_datetime")
+    outside = (pickup < wall_time(date(year, 1, 1))) | (pickup >= wall_time(date(year + 1, 1, 1)))
+    counts = hourly_counts(clean_staged_trips(staged.where(outside)))
     return counts.select(*CELL_KEY, F.year("pickup_datetime").alias("pickup_year"), "trip_count")
 
 

@@ -1,4 +1,4 @@
-"""Stacking DataFrames."""
+"""Combining DataFrames."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that can be far larger than Spark's estimate, which goes by compressed input size."""
+    return rows.hint("merge")
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, aligned by column name, with nulls where a part lacks a column."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import WEEK, hour_number, hour_start
-from curbcast.operators.frames import stacked
+from curbcast.operators.frames import never_broadcast, stacked
 from curbcast.schemas import CELL_KEY
 from curbcast.sources.scratch import materialize
 
@@ -95,6 +95,12 @@ class Panel:
     def size(self) -> int:
         return self.zone_count * self.hours
 
+    @property
+    def tasks(self) -> int:
+        """Sized by the filled panel; adaptive execution would go by the far smaller sparse shuffle."""
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores, self.size // _FEWEST_CELLS_PER_TASK), math.ceil(self.size / _MOST_CELLS_PER_TASK))
+
     def between(self, first: int, last: int) -> Panel:
         """The same zones over the part of the span from hour number ``first`` through ``last``."""
         first, last = max(first, self.first), min(last, self.last)
@@ -129,10 +135,6 @@ class Panel:
         hours = self.cells.sparkSession.range(self.first, self.last + 1)
         return hours.select(hour_start(F.col("id")).alias("pickup_datetime"))
 
-    def per_block(self, zone_rows: DataFrame) -> DataFrame:
-        """Repeat a row per zone for each block, so that it joins :meth:`blocks` without moving those again."""
-        return zone_rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._last_block))))
-
     def blocks(self, before: int = 0, after: int = 0) -> DataFrame:
         """Every hour of every zone, partitioned by zone and ``block``; ``offset`` counts hours from the first.
 
@@ -149,7 +151,7 @@ class Panel:
             .drop("pickup_datetime")
         )
         # Each row is followed by zeros up to the next. A row just ahead of each block supplies its leading zeros.
-        openers = self.per_block(self.zones).withColumn("offset", start - 1)
+        openers = self._per_block(self.zones).withColumn("offset", start - 1)
         filled = (
             placed.unionByName(openers, allowMissingColumns=True)
             .repartition(self.tasks, *BLOCK_KEY)
@@ -181,6 +183,13 @@ class Panel:
         recent = replace(self.between(self.last - hours + 1, self.last), block_hours=hours)
         return recent.segments().select("zone_id", F.col("values").alias("history"))
 
+    def attach(self, block_rows: DataFrame, zone_rows: DataFrame) -> DataFrame:
+        """Give rows of :meth:`blocks` or :meth:`segments` the columns of their zone, without moving them again."""
+        return block_rows.join(never_broadcast(self._per_block(zone_rows)), BLOCK_KEY, "left")
+
+    def _per_block(self, zone_rows: DataFrame) -> DataFrame:
+        return zone_rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._last_block))))
+
     @property
     def _last_block(self) -> int:
         return max(self.hours - 1, 0) // self.block_hours
@@ -188,18 +197,13 @@ class Panel:
     def _block_at(self, shift: int) -> Column:
         return F.expr(f"int(least(greatest(offset + {shift}, 0) div {self.block_hours}, {self._last_block}))")
 
-    @property
-    def tasks(self) -> int:
-        """Sized by the filled panel; adaptive execution would go by the far smaller sparse shuffle."""
-        cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, self.size // _FEWEST_CELLS_PER_TASK), math.ceil(self.size / _MOST_CELLS_PER_TASK))
-
 
 def add_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The new state of the cells in ``arrived``: counts add up, and any other column takes the greater value."""
     others = arrived.drop(*CELL_KEY, "trip_count").columns
-    earlier = stored.where(within_span_of(arrived)).select(*CELL_KEY, F.struct("trip_count", *others).alias("stored"))
-    return arrived.join(earlier, CELL_KEY, "left").select(
+    with_trips = stored.where(within_span_of(arrived) & (F.col("trip_count") != 0))
+    earlier = with_trips.select(*CELL_KEY, F.struct("trip_count", *others).alias("stored"))
+    return arrived.join(never_broadcast(earlier), CELL_KEY, "left").select(
         *CELL_KEY,
         F.expr("trip_count + coalesce(stored.trip_count, 0) AS trip_count"),
         *(F.greatest(name, f"stored.{name}").alias(name) for name in others),

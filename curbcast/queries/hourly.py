@@ -89,7 +89,7 @@ FROM measures
 
 def out_of_year_cells(spark: SparkSession, folder: str, expected_year: int = 2024) -> DataFrame:
     """The hourly counts that lie outside the expected year."""
-    return facts.counts_outside_year(valid_trips(spark, folder), expected_year)
+    return facts.counts_outside_year(read_dataset(spark, folder, "staged_trips"), expected_year)
 
 
 OUT_OF_YEAR_CELLS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import wall_time
 from curbcast.operators.curate import clean_raw_trips
+from curbcast.operators.frames import never_broadcast
 from curbcast.plans.dimensions import store_holidays
 from curbcast.plans.feature_store import merge_load, refresh_feature_store, update_features
 from curbcast.plans.incremental import append_newer
@@ -93,7 +94,7 @@ def panel_late_upsert(spark: SparkSession, folder: str, second_load: datetime =
     before = fact.version
     merge_load(warehouse, second, load=2)
     old = fact.read(until=before).selectExpr(*CELL_KEY, "trip_count AS old_count")
-    changed = fact.read(since=before).where(F.col("revision") > before).join(old, CELL_KEY, "left")
+    changed = fact.read(since=before).where(F.col("revision") > before).join(never_broadcast(old), CELL_KEY, "left")
     return changed.selectExpr(
         *CELL_KEY, "old_count", "trip_count AS new_count", "if(old_count IS NULL, 'insert', 'update') AS action"
     )

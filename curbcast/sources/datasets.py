@@ -16,6 +16,9 @@ DATASETS = {
     "holiday_calendar": schemas.HOLIDAY_CALENDAR,
 }
 
+# By default a stream ignores files that are a week older than the newest it has seen. Late files must count.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def dataset_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -27,7 +30,7 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The dataset as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(DATASETS[name])
+    reader = spark.readStream.schema(DATASETS[name]).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

@@ -22,6 +22,8 @@ Mark = tuple[int, ...]
 
 _REPLACE, _ADOPT, _APPEND, _MONTHS = "replace", "adopt", "append", "months"
 _PARTITION = "period"
+# Upsert keys are a zone and a time, so this many take a few tens of megabytes.
+_MOST_BROADCAST_KEYS = 500_000
 
 
 class Write(NamedTuple):
@@ -40,7 +42,7 @@ class Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table under ``path``. Name a time column in ``monthly_by`` to allow upserts, which rewrite single months."""
+    """A table under ``path``. With a time column as ``monthly_by``, upserts rewrite only the months they touch."""
 
     spark: SparkSession
     path: str
@@ -93,13 +95,15 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark = ()) -> None:
         """Insert or replace ``rows`` by key. They are read three times, so materialize costly ones."""
-        stored = {int(folder.rsplit("=", 1)[1]): folder for folder in self.folders()}
-        revisiting = rows.where(self._period().isin(list(stored)))
-        months = revisiting.select(self._period()).distinct().collect() if stored else []
-        if touched := [stored[month] for (month,) in months]:
-            kept = self._load(touched).join(revisiting, list(key), "left_anti")
+        stored = {folder: int(folder.rsplit("=", 1)[1]) if self.monthly_by else 0 for folder in self.folders()}
+        revisiting = rows.where(self._period().isin(list(stored.values())))
+        counts = dict(revisiting.groupBy(self._period()).count().collect()) if stored else {}
+        if counts:
+            strategy = "broadcast" if sum(counts.values()) <= _MOST_BROADCAST_KEYS else "merge"
+            touched = self._load([folder for folder, period in stored.items() if period in counts])
+            kept = touched.join(revisiting.select(*key).hint(strategy), list(key), "left_anti")
             rows = kept.unionByName(rows.select(kept.columns))
-        self._write(rows, _MONTHS, mark)
+        self._write(rows, _MONTHS if self.monthly_by else _REPLACE, mark)
 
     def adopt(self, path: str) -> None:
         """Start from files that lie elsewhere, without copying them. They must stay as they are."""
@@ -111,12 +115,14 @@ class Table:
         return self.spark.read.load(folders, self.format, self.schema, **self.options)
 
     def _period(self) -> Column:
-        return F.year(self.monthly_by) * 100 + F.month(self.monthly_by)
+        """The part of the table that a row belongs to; a table that isn't monthly has only one."""
+        period = F.year(self.monthly_by) * 100 + F.month(self.monthly_by) if self.monthly_by else F.lit(0)
+        return period.cast("bigint").alias(_PARTITION)
 
     def _write(self, rows: DataFrame, kind: str, mark: Mark) -> None:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         if self.monthly_by:
-            writer = rows.select(*schema.names, self._period().alias(_PARTITION)).write.partitionBy(_PARTITION)
+            writer = rows.select(*schema.names, self._period()).write.partitionBy(_PARTITION)
         else:
             writer = rows.select(*schema.names).write
         writer = writer.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

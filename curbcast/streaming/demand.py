@@ -23,7 +23,9 @@ def stream_zone_state(warehouse: Warehouse, demand: DataFrame, every: str | None
     table = warehouse.zone_state
 
     def absorb(batch: DataFrame, mark: Mark) -> None:
-        table.replace(advance_state(table.read(), batch), mark)
+        arrived = materialize(summed_cells(batch))
+        state = table.read().join(arrived.select("zone_id").distinct(), "zone_id", "left_semi")
+        table.upsert(materialize(advance_state(state, arrived)), ["zone_id"], mark)
 
     return start_stream(demand, table, absorb, every)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.operators.curate import clean_raw_trips, clean_staged_trips
+from curbcast.operators.frames import never_broadcast
 from curbcast.operators.ingest import to_raw_rows
 from curbcast.operators.panel import add_counts, hourly_counts
 from curbcast.plans.incremental import stamped
@@ -33,7 +34,7 @@ def stream_delivered_trips(warehouse: Warehouse, raw: DataFrame, every: str | No
             # A copy has its original's load time, so files of other loads are skipped by their statistics.
             first, last = (trips.select(bound("load_timestamp")).scalar() for bound in (F.min, F.max))
             stored = table.read().where(F.col("load_timestamp").between(first, last))
-            trips = trips.join(stored, DELIVERY_KEY, "left_anti")
+            trips = trips.join(never_broadcast(stored), DELIVERY_KEY, "left_anti")
         table.append(stamped(trips), mark)
 
     return start_stream(clean_raw_trips(raw), table, absorb, every)

@@ -42,9 +42,11 @@ def _write_parquet(path: Path, rows: Sequence[dict], schema: str) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(fields)), path)
 
 
-def add_file(folder: Path, name: str, rows: Sequence[dict]) -> None:
+def add_file(folder: Path, name: str, rows: Sequence[dict]) -> Path:
     """Add one Parquet file to a dataset."""
-    _write_parquet(folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet", rows, DATASETS[name])
+    path = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    _write_parquet(path, rows, DATASETS[name])
+    return path
 
 
 def write_datasets(folder: Path, **rows: Sequence[dict]) -> str:

@@ -1,10 +1,13 @@
 """The commands, from real files to the dashboard's datasets."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from curbcast.cli import build_parser, main
+from curbcast.queries.catalog import QUERIES
 from tests.samples import random_trips, trip, write_trip_file
 
 
@@ -54,3 +57,8 @@ def test_an_unknown_query_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "nothing", "anywhere"])
     assert "top_zones" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(QUERIES) <= set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE))

@@ -41,6 +41,11 @@ def test_filled_hours_are_never_shuffled_on_the_way_to_features(inputs, plan_of)
     assert all("block" in window for window in re.findall(r"windowspecdefinition\((.*?) ASC", plan))
 
 
+def test_seasons_join_the_filled_hours_where_they_are(inputs, plan_of):
+    plan = plan_of(QUERIES["decompose_additive"](*inputs), "simple")
+    assert "Exchange" not in plan[: plan.index("posexplode")] and "Broadcast" not in plan
+
+
 def test_documents_are_parsed_by_one_operator(inputs, plan_of):
     plan = plan_of(flatten_trips(read_dataset(*inputs, "raw_trips")), "simple")
     assert plan.count("StructField(tpep_pickup_datetime") == 1 and "Exchange" not in plan

@@ -1,6 +1,8 @@
 """Streams give the batch result for rows in any order and batching, across restarts and failures."""
 
+import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -32,7 +34,7 @@ def forget_last_batch(table):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_replayed_one_give_the_batch_result(spark, warehouse, folders, tmp_path, name):
+def test_shuffled_replayed_and_backdated_batches_give_the_batch_result(spark, warehouse, folders, tmp_path, name):
     (dataset, start, statement), table = STREAMS[name], getattr(warehouse, name)
     if name == "forecast_monitor":
         start = partial(start, forecast=read_dataset(spark, folders["awkward"], "zone_forecast"))
@@ -46,7 +48,8 @@ def test_shuffled_batches_and_a_replayed_one_give_the_batch_result(spark, wareho
     add_file(tmp_path, dataset, rows[1::3])
     run()
     forget_last_batch(table)
-    add_file(tmp_path, dataset, rows[2::3])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(tmp_path, dataset, rows[2::3]), (a_year_ago, a_year_ago))
     run()
     run()
     assert table.mark == (2,)

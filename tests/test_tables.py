@@ -47,7 +47,10 @@ def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, warehous
     assert (ids(table.read()), table.mark) == ([0, 1, 5], (3,))
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
+@pytest.mark.parametrize("most_broadcast_keys", [0, 10])
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse, monkeypatch, most_broadcast_keys):
+    monkeypatch.setattr("curbcast.sources.tables._MOST_BROADCAST_KEYS", most_broadcast_keys)
+
     def cells(*rows):
         named = [{"zone_id": z, "pickup_datetime": datetime(2025, month, 1), "trip_count": n} for z, month, n in rows]
         return frame(spark, "hourly_demand", named)
@@ -59,6 +62,14 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     assert [folder[-6:] for folder in table.folders(since=1)] == ["202502", "202503"]
 
 
+def test_an_upsert_into_a_plain_table_sees_all_its_writes(spark, warehouse):
+    table = warehouse.table("numbers", "id bigint")
+    table.append(spark.range(2))
+    table.append(spark.range(2, 4))
+    table.upsert(spark.range(1, 7, 2), ["id"])
+    assert ids(table.read()) == [0, 1, 2, 3, 5]
+
+
 def test_adopted_files_are_read_in_place(spark, warehouse, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "elsewhere"))
     table = warehouse.table("numbers", "id bigint")
