@@ -44,7 +44,7 @@ def due_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load new trip files and bring every layer up to the training view up to date."""
-    staged = read_landing(warehouse.spark, args.landing)
+    staged = ingestion.unloaded_landing(warehouse, args.landing)
     return feature_store.refresh_feature_store(warehouse, staged=staged, rebuild=args.rebuild)
 
 
@@ -110,7 +110,7 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Refresh, train, forecast and serve, skipping what is up to date."""
-    staged = read_landing(warehouse.spark, args.landing)
+    staged = ingestion.unloaded_landing(warehouse, args.landing)
     settings = replace(PRODUCTION, learner=args.learner)
     return forecasting.run_product(warehouse, staged, None, warehouse.zones.read(), settings).rows()
 
