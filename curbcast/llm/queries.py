@@ -7,14 +7,20 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.llm.columns import or_empty
+from curbcast.llm.classifier import SubwordClassifier, score_documents, train_classifier
+from curbcast.llm.columns import in_fold, or_empty
 from curbcast.llm.datasets import read_corpus, tokenizer_file
 from curbcast.llm.decontamination import find_contamination
+from curbcast.llm.embeddings import embedding_components
+from curbcast.llm.language_model import score_by_interpolation
 from curbcast.llm.licenses import scan_licenses
 from curbcast.llm.lines import apply_bitmaps, keep_bitmaps
 from curbcast.llm.packing import pack_sequences, pieces_of
 from curbcast.llm.phrase_index import WORD
 from curbcast.llm.secrets import scan_secrets
+from curbcast.llm.simhash import simhash_components
+
+QUALITY_THRESHOLD = 0.7
 
 _LICENSE_NAMES = ("mit license", "apache license", "general public license")
 _A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
@@ -24,6 +30,41 @@ def _sorted_list(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def _held_out_of_quality() -> Column:
+    return in_fold("doc_id", 2, folds=4)
+
+
+def quality_classifier(docs: DataFrame, folder: str) -> SubwordClassifier:
+    """A classifier of ``docs`` learned from the folder's quality labels, a quarter of which are held out."""
+    labels = read_corpus(docs.sparkSession, folder, "labels").where(~_held_out_of_quality())
+    return train_classifier(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether its label was held out of training."""
+    docs = read_corpus(spark, folder, "documents")
+    return score_documents(docs, quality_classifier(docs, folder)).select(
+        "doc_id",
+        _held_out_of_quality().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of them, beside a unigram baseline."""
+    scores = score_by_interpolation(read_corpus(spark, folder, "documents"), ~in_fold("doc_id", 0, folds=10))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's license labels. The ``base`` columns count only exact mentions of MIT, Apache and GPL by name.
 
@@ -136,3 +177,14 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     return apply_bitmaps(docs, keep_bitmaps(docs)).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2(or_empty("kept_text"), 256).alias("kept_sha256")
     )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.98 or more, and the group that they put it in."""
+    return embedding_components(read_corpus(spark, folder, "embeddings")).rows
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and its group of fingerprints linked within four bits."""
+    components = simhash_components(read_corpus(spark, folder, "documents"))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
