@@ -5,25 +5,24 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from curbcast.models.settings import CANDIDATES, MLLIB, PRODUCTION, SHARDED
+from curbcast.models.settings import CANDIDATES
 from curbcast.models.tuning import DEPTHWISE_SPACE, LEAFWISE_SPACE
 from curbcast.operators.dashboard import Dashboard
-from curbcast.operators.ingest import month_files
-from curbcast.plans import dimensions, exploration, exports, feature_store, forecasting, ingestion
+from curbcast.operators.ingest import from_raw_rows, month_files
+from curbcast.plans import dimensions, exploration, exports, feature_store, forecasting, ingestion, restatement
 from curbcast.plans.experiments import Experiment
 from curbcast.queries.catalog import QUERIES
 from curbcast.session import build_session
-from curbcast.sources.landing import list_files, read_landing, stream_landing
+from curbcast.sources.landing import list_files, read_landing
 from curbcast.sources.warehouse import Warehouse
-from curbcast.streaming.trips import stream_live_counts, stream_raw_trips
+from curbcast.streaming.trips import stream_landing, stream_landing_counts
 
 _SPACES = {"leafwise": LEAFWISE_SPACE, "depthwise": DEPTHWISE_SPACE}
-_STREAMS = {"raw": stream_raw_trips, "counts": stream_live_counts}
+_STREAMS = {"raw": stream_landing, "counts": stream_landing_counts}
 
 
 def load_zones(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -42,10 +41,15 @@ def due_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return month_files(staged, ingestion.load_history(warehouse), args.run_date, args.lag_months)
 
 
+def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Load new trip files into the raw table, and list their keys with the added and respelled ones marked."""
+    return ingestion.load_landing(warehouse, args.landing)
+
+
 def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load new trip files and bring every layer up to the training view up to date."""
-    staged = ingestion.unloaded_landing(warehouse, args.landing)
-    return feature_store.refresh_feature_store(warehouse, staged=staged, rebuild=args.rebuild)
+    ingestion.load_landing(warehouse, args.landing)
+    return feature_store.refresh_feature_store(warehouse, rebuild=args.rebuild)
 
 
 def repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -55,17 +59,26 @@ def repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Set aside the staged rows that curation drops."""
-    return ingestion.quarantine_rejects(warehouse, read_landing(warehouse.spark, args.landing))
+    return ingestion.quarantine_rejects(warehouse, from_raw_rows(read_landing(warehouse.spark, args.landing)))
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Stream trip files into the raw table or into live hourly counts."""
-    _STREAMS[args.into](warehouse, stream_landing(warehouse.spark, args.landing), args.every).awaitTermination()
+    _STREAMS[args.into](warehouse, args.landing, args.every).awaitTermination()
+
+
+def _export_path(warehouse: Warehouse, args: Namespace) -> str:
+    return args.export_path or warehouse.path("exports/panel")
 
 
 def export_panel(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Export the hourly panel as headerless CSV under the warehouse's exports."""
-    return exports.export_panel(feature_store.stored_panel(warehouse), warehouse.path("exports/panel")).read()
+    """Export the hourly panel as headerless CSV, in place of the earlier export."""
+    return exports.export_panel(feature_store.stored_panel(warehouse), _export_path(warehouse, args))
+
+
+def restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Withdraw superseded and double-loaded trips from every layer, and export the panel again."""
+    return restatement.restate_demand(warehouse, _export_path(warehouse, args))
 
 
 def explore(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -89,12 +102,12 @@ def tune(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train the production model on the training view, save it and log its files."""
-    forecasting.train_model(warehouse, replace(PRODUCTION, learner=args.learner))
+    forecasting.train_model(warehouse)
 
 
 def retrain(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Keep one model per origin and score each on the week that follows it."""
-    return forecasting.retrain_weekly(warehouse, args.origins, replace(PRODUCTION, learner=args.learner))
+    return forecasting.retrain_weekly(warehouse, args.origins)
 
 
 def forecast(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -110,9 +123,8 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Refresh, train, forecast and serve, skipping what is up to date."""
-    staged = ingestion.unloaded_landing(warehouse, args.landing)
-    settings = replace(PRODUCTION, learner=args.learner)
-    return forecasting.run_product(warehouse, staged, None, warehouse.zones.read(), settings).rows()
+    ingestion.load_landing(warehouse, args.landing)
+    return forecasting.run_product(warehouse, None, None, warehouse.zones.read()).rows()
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -140,9 +152,9 @@ _ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--lag-months": {"type": int, "default": 2, "help": "how long feeds take to publish (default: %(default)s)"},
     "--rebuild": {"action": "store_true", "help": "compute all layers above raw anew"},
+    "--export-path": {"help": "folder of the CSV export (default: exports/panel in the warehouse)"},
     "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
     "--draws": {"type": int, "default": 15, "help": "number of candidates (default: %(default)s)"},
-    "--learner": {"choices": (SHARDED, MLLIB), "default": SHARDED},
     "--horizon": {"type": int, "default": 168, "help": "hours ahead (default: %(default)s)"},
     "--zones": {"type": int, "nargs": "+", "default": (), "help": "zone ids (default: all)"},
     "--zone-names": {"nargs": "+", "default": ()},
@@ -155,19 +167,21 @@ _COMMANDS = {
     load_zones: ["csv"],
     load_holidays: ["csv"],
     due_files: ["landing", "--run-date", "--lag-months"],
+    load: ["landing"],
     refresh: ["landing", "--rebuild"],
     repair: ["landing"],
     quarantine: ["landing"],
     stream: ["landing", "into", "--every"],
-    export_panel: [],
+    export_panel: ["--export-path"],
+    restate: ["--export-path"],
     explore: [],
     select_model: ["cut"],
     tune: ["cut", "family", "--draws"],
-    train: ["--learner"],
-    retrain: ["origins", "--learner"],
+    train: [],
+    retrain: ["origins"],
     forecast: ["--horizon", "--zones"],
     dashboard: ["--zone-names", "--boroughs", "--start", "--end"],
-    run: ["landing", "--learner"],
+    run: ["landing"],
     sql: ["statement"],
     query: ["name", "datasets"],
 }

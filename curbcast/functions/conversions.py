@@ -13,28 +13,34 @@ _TIME_TEXT = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?\z"
 _NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
 # Zeros that Spark's cast would take for an overflow, and exponents so low that it would grind on them.
 _VANISHING = r"\A[+-]?(?:0++\.?0*+[eE][+-]?\d++|\d++\.?\d*+[eE]-0*+\d{5,})\z"
-_NEEDS_NO_ROUNDING = {INTEGER: r"\A-?\d++(?:\.0)?\z", AMOUNT: r"\A-?\d++(?:\.\d{1,2})?\z"}
+# The JSON reader passes unquoted fractions through a double, which can carry 0.00499999999999999999 over a tie.
+# All but short numerals of whole cents are therefore put in quotes before a document is parsed.
+_WHOLE_CENTS = r"-?\d{1,7}+(?:\.\d{1,2}+)?+"
+_DELICATE_NUMERAL = rf"(?!{_WHOLE_CENTS}[\s,}}])-?\d[\d.eE+-]*+"
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def as_document(record: Column, keep_nulls: bool = False) -> Column:
+    """A struct as JSON text. Times keep their microseconds, and one that has a zone is written in UTC."""
+    times = {"timestampNTZFormat": _TIME_FORMAT, "timestampFormat": _TIME_FORMAT, "timeZone": "UTC"}
+    return F.to_json(record, {**times, "ignoreNullFields": str(not keep_nulls)})
 
 
 def field_texts(fields: Sequence[TripField]) -> Column:
-    """One column per field, named by its source key, with its text; null where it is absent or JSON null.
+    """One column per field, named by its source key, with its text as written; null where it is absent or JSON null.
 
     As a generator this parses each document once. Plain columns would be copied into every filter above them.
     """
-    return F.inline(F.array(F.from_json("data", ", ".join(f"{field.key} string" for field in fields))))
+    keys = "|".join(field.key for field in fields)
+    quoted = F.regexp_replace("data", rf'("(?:{keys})"\s*+:\s*+)({_DELICATE_NUMERAL})', '$1"$2"')
+    return F.inline(F.array(F.from_json(quoted, ", ".join(f"{field.key} string" for field in fields))))
 
 
 def _numeral(field: TripField) -> Column:
-    """A number's text, with as many of its written digits as rounding needs.
-
-    The JSON reader passes unquoted fractions through a double, which can carry 0.00499999999999999999 over a
-    tie. The few values that need rounding are therefore read once more, put in quotes to keep their digits.
-    """
+    """A number's text in a form that Spark's cast reads rightly, or one that it refuses."""
     text = F.col(field.key)
-    quoted = F.regexp_replace("data", rf'("{field.key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    as_written = F.regexp_replace(F.from_json(quoted, f"{field.key} string")[field.key], _VANISHING, "0")
-    unusual = ~text.rlike(_NEEDS_NO_ROUNDING[field.type])
-    return F.when(unusual, F.regexp_extract(as_written, _NUMERAL, 0)).otherwise(text)
+    checked = F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMERAL, 0)
+    return F.when(text.rlike(rf"\A{_WHOLE_CENTS}\z"), text).otherwise(checked)
 
 
 def _flag(text: Column) -> Column:
@@ -57,6 +63,11 @@ def convert(field: TripField) -> Column:
     return _numeral(field).try_cast(AMOUNT)
 
 
+def staged_value(field: TripField) -> Column:
+    """One of the :func:`field_texts` as its staged column: amounts stay unrounded doubles, and flags stay text."""
+    return F.col(field.key).try_cast(field.staged_type) if field.type in (AMOUNT, FLAG) else convert(field)
+
+
 def convert_staged(field: TripField) -> Column:
     """What :func:`convert` would make of a staged column after its way through JSON."""
     value = F.col(field.staged_column)

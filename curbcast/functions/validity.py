@@ -36,10 +36,16 @@ def staged_rules() -> dict[str, Column]:
     }
 
 
-CURATED_RULE_COLUMNS = ("pickup_datetime", "passenger_count", "trip_distance", "total_amount")
+JUDGED_AMOUNTS = ("trip_distance", "total_amount")
+CURATED_RULE_COLUMNS = ("pickup_datetime", "passenger_count", *JUDGED_AMOUNTS)
 
 
-def is_valid_curated() -> Column:
-    """The same rules over curated columns, whose amounts are rounded already."""
-    positive = (F.col("trip_distance") > 0) & (F.col("total_amount") > 0)
-    return positive & (F.col("passenger_count") != 0) & in_year_window("pickup_datetime")
+def is_valid_curated(unrounded: str | None = None) -> Column:
+    """The same rules over curated columns, whose amounts are rounded already and null beyond 18 whole digits.
+
+    Name a struct of the ``unrounded`` doubles to judge the amounts by those, so that no size makes a trip invalid.
+    """
+    distance, total = (
+        _positive_in_cents(f"{unrounded}.{amount}") if unrounded else F.col(amount) > 0 for amount in JUDGED_AMOUNTS
+    )
+    return distance & total & (F.col("passenger_count") != 0) & in_year_window("pickup_datetime")

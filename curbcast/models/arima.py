@@ -4,10 +4,11 @@ With B the step back by one hour and w = (1 - B)(1 - B^24) x, the model is
 
     (1 - ar B)(1 - seasonal_ar B^24) w = (1 + ma B)(1 + seasonal_ma B^24) e.
 
-It is fitted by Whittle's likelihood, which sees the data only through their periodogram. Periodograms of blocks
-add up (Welch's method), so Spark sums them per zone and the fit needs a fixed amount of memory for any span.
+It is fitted by Whittle's likelihood on the periodogram of the whole series. A series has one number per hour however
+busy its zone is, 70 kB a year, so Spark spreads the zones over tasks and each is fitted and continued in one place.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.arrays import slices, to_lists, to_matrix
 from curbcast.functions.clock import DAY, hour_start
-from curbcast.operators.frames import never_broadcast
 from curbcast.operators.panel import Panel
 
+log = logging.getLogger(__name__)
+
 COEFFICIENTS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
 
 _LOST_TO_DIFFERENCING = DAY + 1
@@ -27,7 +29,7 @@ _SHORTEST_SERIES = 3 * DAY
 _TAPERED_SHARE = 0.25
 _LARGEST_COEFFICIENT = 0.999
 _ITERATIONS = 40
-_ZONES_AT_ONCE = 32
+_CELLS_AT_ONCE = 100_000
 # The likelihood often has two peaks. At one, ``ma`` undoes the hourly difference and demand returns to its daily
 # profile; at the other, every surprise lasts for ever. That ruins long forecasts from an unusual hour, so the second
 # peak is taken only if it lowers the one-step error variance by about a tenth.
@@ -123,46 +125,29 @@ def _extend(history: np.ndarray, coefficients: np.ndarray, horizon: int) -> np.n
     return series[history.shape[1] :].T
 
 
-def fit_seasonal_arima(panel: Panel) -> DataFrame:
-    """One row per zone with the array ``coefficients``; none if the panel is under three days."""
-    length = min(panel.hours, panel.block_hours)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            power = [_periodogram(_differenced(values.values.to_numpy()), length) for values in batch["values"]]
-            yield pa.record_batch({"zone_id": batch["zone_id"], "power": to_lists(np.array(power))})
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _ZONES_AT_ONCE):
-            coefficients = _fit(to_matrix(batch["power"]), length)
-            yield pa.record_batch({"zone_id": batch["zone_id"], "coefficients": to_lists(coefficients)})
-
-    return (
-        panel.at_least(_SHORTEST_SERIES)
-        .segments(before=_LOST_TO_DIFFERENCING)
-        .mapInArrow(measure, "zone_id bigint, power array<double>")
-        .repartition(panel.tasks, "zone_id")
-        .select("zone_id", F.posexplode("power").alias("frequency", "power"))
-        .groupBy("zone_id", "frequency")
-        .agg(F.sum("power").alias("power"))
-        .groupBy("zone_id")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "power")))["power"].alias("power"))
-        .mapInArrow(fit, "zone_id bigint, coefficients array<double>")
-    )
-
-
 def seasonal_arima_forecast(panel: Panel, horizon: int) -> DataFrame:
-    """Fit on the whole panel and forecast the hours after it, starting from the last block's worth of history."""
+    """Fit on every hour of the panel and forecast the hours after it.
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _ZONES_AT_ONCE):
-            future = _extend(to_matrix(batch["history"]), to_matrix(batch["coefficients"]), horizon)
-            yield batch.select(["zone_id", "coefficients"]).append_column("future", to_lists(future))
+    A panel of under three days is too short for a fit: that is logged, and its predictions and coefficients are null.
+    """
+    hours = panel.hours
+    if 0 < hours < _SHORTEST_SERIES:
+        log.warning("%d series have %d hours, but a fit needs %d", panel.zone_count, hours, _SHORTEST_SERIES)
+
+    def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _CELLS_AT_ONCE // max(hours, 1) + 1):
+            history = to_matrix(batch["history"])
+            coefficients, future = (np.full((len(batch), width), np.nan) for width in (len(COEFFICIENTS), horizon))
+            if hours >= _SHORTEST_SERIES:
+                coefficients = _fit(np.array([_periodogram(values, hours) for values in _differenced(history)]), hours)
+                future = _extend(history, coefficients, horizon)
+            yield pa.record_batch(
+                {"zone_id": batch["zone_id"], "coefficients": to_lists(coefficients), "future": to_lists(future)}
+            )
 
     return (
-        panel.history(max(panel.block_hours, _SHORTEST_SERIES))
-        .join(never_broadcast(fit_seasonal_arima(panel)), "zone_id")
-        .mapInArrow(extend, "zone_id bigint, coefficients array<double>, future array<double>")
+        panel.history(max(hours, 1))
+        .mapInArrow(forecast, "zone_id bigint, coefficients array<double>, future array<double>")
         .select("*", F.posexplode("future").alias("ahead", "prediction"))
         .select(
             "zone_id",

@@ -30,7 +30,7 @@ def correlograms(panel: Panel, max_lag: int = MAX_LAG) -> DataFrame:
     ``acf`` goes as far as the series is long and ``pacf`` half as far. Lagged products are summed block by block.
     """
     lags = range(min(max_lag, max(panel.hours - 1, 0)) + 1)
-    means = panel.counts.groupBy("zone_id").agg(F.try_divide(F.sum("trip_count"), F.lit(panel.hours)).alias("mean"))
+    means = panel.totals.select("zone_id", F.try_divide("trips", F.lit(panel.hours)).alias("mean"))
     # Zeros stand in for the hours before the series, so that every block starts with exactly max_lag earlier values.
     padding = F.expr(f"array_repeat(0D, greatest({max_lag} - block * {panel.block_hours}, 0))")
     centred = F.concat(padding, F.transform("values", lambda value: value - F.col("mean")))

@@ -11,24 +11,32 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import floor_to_hour
 from curbcast.functions.conversions import convert, convert_staged, field_texts
-from curbcast.functions.validity import CURATED_RULE_COLUMNS, is_valid_curated, staged_rules
+from curbcast.functions.validity import CURATED_RULE_COLUMNS, JUDGED_AMOUNTS, is_valid_curated, staged_rules
 from curbcast.schemas import AMOUNT, DELIVERY_KEY, TRIP_FIELDS
 
 _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 
 
-def flatten_trips(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """Valid trips with typed fields and their file metadata. Name ``columns`` to spare parsing the other fields."""
+def _valid(source: DataFrame, typed: list[Column], any_size: bool) -> DataFrame:
+    unrounded = F.struct(*(F.col(name).try_cast("double").alias(name) for name in JUDGED_AMOUNTS)).alias("unrounded")
+    rule = is_valid_curated("unrounded" if any_size else None)
+    return source.select(*typed, *DELIVERY_KEY, unrounded).where(rule).drop("unrounded")
+
+
+def flatten_trips(raw: DataFrame, columns: Collection[str] | None = None, any_size: bool = False) -> DataFrame:
+    """Valid trips with typed fields and their file metadata. Name ``columns`` to spare parsing the other fields.
+
+    With ``any_size``, a trip whose distance or total is too large for its column stays, with a null there.
+    """
     fields = [field for field in TRIP_FIELDS if columns is None or field.column in {*columns, *CURATED_RULE_COLUMNS}]
     typed = [convert(field).alias(field.column) for field in fields]
-    return raw.select("*", field_texts(fields)).select(*typed, *DELIVERY_KEY).where(is_valid_curated())
+    return _valid(raw.select("*", field_texts(fields)), typed, any_size)
 
 
-def flatten_staged_trips(staged: DataFrame) -> DataFrame:
+def flatten_staged_trips(staged: DataFrame, any_size: bool = False) -> DataFrame:
     """What :func:`flatten_trips` gives for these rows once they are loaded, without the cost of parsing them back."""
     typed = [convert_staged(field).alias(field.column) for field in TRIP_FIELDS]
-    loaded = staged.withColumnRenamed("file_last_modified", "load_timestamp")
-    return loaded.select(*typed, *DELIVERY_KEY).where(is_valid_curated())
+    return _valid(staged.withColumnRenamed("file_last_modified", "load_timestamp"), typed, any_size)
 
 
 def clean_trips(flat: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.clock import WEEK, day_of_week, hour_start
 from curbcast.operators.panel import Panel, along_block
 from curbcast.schemas import CELL_KEY
+from curbcast.sources.scratch import materialize
 
 # How each kind of decomposition takes a component out of a value.
 _REMOVE: dict[str, Callable[[Column, Column], Column]] = {"additive": operator.sub, "multiplicative": F.try_divide}
@@ -51,7 +52,8 @@ def _seasons(trended: DataFrame) -> DataFrame:
 
 
 def _decompose(panel: Panel, kind: str) -> DataFrame:
-    trended, remove = _with_trend(panel), _REMOVE[kind]
+    trended = materialize(_with_trend(panel).select(*CELL_KEY, "block", "phase", "trip_count", "trend"))
+    remove = _REMOVE[kind]
     cycle = F.sort_array(F.collect_list(F.struct("phase", kind)))[kind].alias("cycle")
     cycles = _seasons(trended).groupBy("zone_id").agg(cycle)
     seasonal = F.col("cycle")[F.col("phase")]

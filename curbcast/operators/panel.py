@@ -9,6 +9,7 @@ series, however long the span.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -61,6 +62,7 @@ class Panel:
     hours: int
     most_trips: int
     block_hours: int = BLOCK_HOURS
+    known_totals: DataFrame | None = None
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Panel:
@@ -70,11 +72,13 @@ class Panel:
             F.max("pickup_datetime").alias("last"),
             F.sum("trip_count").alias("trips"),
         )
+        per_zone = materialize(per_zone)
         zone_count, first, last, most_trips = per_zone.agg(
             F.count("*"), hour_number(F.min("first")), hour_number(F.max("last")), F.max("trips")
         ).first()
         hours = last - first + 1 if zone_count else 0
-        return cls(cells, cells, cells.select("zone_id").distinct(), zone_count, first or 0, hours, most_trips or 0)
+        zones, totals = per_zone.select("zone_id"), per_zone.select("zone_id", "trips")
+        return cls(cells, cells, zones, zone_count, first or 0, hours, most_trips or 0, known_totals=totals)
 
     @classmethod
     def from_demand(cls, demand: DataFrame) -> Panel:
@@ -95,6 +99,13 @@ class Panel:
     def size(self) -> int:
         return self.zone_count * self.hours
 
+    @property
+    def totals(self) -> DataFrame:
+        """The ``trips`` of each zone that has a cell, without another scan unless the panel has been narrowed."""
+        if self.known_totals is not None:
+            return self.known_totals
+        return self.counts.groupBy("zone_id").agg(F.sum("trip_count").alias("trips"))
+
     @property
     def tasks(self) -> int:
         """Sized by the filled panel; adaptive execution would go by the far smaller sparse shuffle."""
@@ -107,24 +118,20 @@ class Panel:
         if last < first:
             return self.emptied()
         inside = F.col("pickup_datetime").between(hour_start(first), hour_start(last))
-        return replace(
-            self, counts=self.counts.where(inside), cells=self.cells.where(inside), first=first, hours=last - first + 1
-        )
+        return self._narrowed(lambda rows: rows.where(inside), first=first, hours=last - first + 1)
 
     def only(self, zone_ids: list[int]) -> Panel:
         """The same span for those of the listed zones that the panel has."""
         listed = F.col("zone_id").isin(zone_ids)
-        counts, cells, zones = (rows.where(listed) for rows in (self.counts, self.cells, self.zones))
-        return replace(self, counts=counts, cells=cells, zones=zones, zone_count=zones.count())
+        zones = self.zones.where(listed)
+        return self._narrowed(lambda rows: rows.where(listed), zones=zones, zone_count=zones.count())
 
     def with_zones(self, zones: DataFrame) -> Panel:
         """The same span for exactly these distinct zones."""
-        counts, cells = (rows.join(zones, "zone_id", "left_semi") for rows in (self.counts, self.cells))
-        return replace(self, counts=counts, cells=cells, zones=zones, zone_count=zones.count())
+        return self._narrowed(lambda rows: rows.join(zones, "zone_id", "left_semi"), zones=zones, zone_count=zones.count())
 
     def emptied(self) -> Panel:
-        counts, cells, zones = (rows.limit(0) for rows in (self.counts, self.cells, self.zones))
-        return replace(self, counts=counts, cells=cells, zones=zones, zone_count=0, hours=0)
+        return self._narrowed(lambda rows: rows.limit(0), zones=self.zones.limit(0), zone_count=0, hours=0)
 
     def at_least(self, hours: int) -> Panel:
         """This panel if it spans that many hours, else an empty one."""
@@ -187,6 +194,9 @@ class Panel:
         """Give rows of :meth:`blocks` or :meth:`segments` the columns of their zone, without moving them again."""
         return block_rows.join(never_broadcast(self._per_block(zone_rows)), BLOCK_KEY, "left")
 
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame], **changes: object) -> Panel:
+        return replace(self, counts=narrow(self.counts), cells=narrow(self.cells), known_totals=None, **changes)
+
     def _per_block(self, zone_rows: DataFrame) -> DataFrame:
         return zone_rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._last_block))))
 

@@ -1,4 +1,4 @@
-"""CSV exports for work outside the warehouse. A new export replaces the earlier one once it is complete."""
+"""CSV exports for work outside the warehouse. Each replaces the earlier one at its path, and is returned as read back."""
 
 from __future__ import annotations
 
@@ -7,20 +7,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbcast.operators.panel import Panel
 from curbcast.plans.incremental import stamped
 from curbcast.schemas import CELL_KEY, HOURLY_DEMAND, REVENUE_FACT
-from curbcast.sources.csv_files import csv_export
-from curbcast.sources.tables import Table
+from curbcast.sources.csv_files import read_headerless_csv, write_headerless_csv
 
 SINGLE_FILE_BYTES = 5 * 10**9
 
 # Two 64-bit integers, a time, two commas and the line end.
 _LONGEST_PANEL_LINE = 20 + 19 + 19 + 3
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def export_panel(panel: Panel, path: str, file_bytes: int = SINGLE_FILE_BYTES) -> Table:
+def export_panel(panel: Panel, path: str, file_bytes: int = SINGLE_FILE_BYTES) -> DataFrame:
     """Write ``zone_id,pickup_datetime,trip_count`` for every cell: one file, or several beyond ``file_bytes``."""
     # All tasks turn values into text, so that the one that writes a file has little left to do.
     rows = panel.rows().select(*(F.col(name).cast("string") for name in (*CELL_KEY, "trip_count")))
@@ -28,13 +29,11 @@ def export_panel(panel: Panel, path: str, file_bytes: int = SINGLE_FILE_BYTES) -
     if panel.size * _LONGEST_PANEL_LINE > file_bytes:
         (size,) = rows.select(F.sum(F.length(F.concat_ws(",", *rows.columns)) + 1)).first()
         files = math.ceil(size / file_bytes)
-    export = csv_export(rows.sparkSession, path, HOURLY_DEMAND)
-    export.replace(rows.repartition(files, *CELL_KEY))
-    return export
+    write_headerless_csv(rows.repartition(files, *CELL_KEY), path)
+    return read_headerless_csv(rows.sparkSession, path, HOURLY_DEMAND)
 
 
-def export_revenue_fact(fact: DataFrame, path: str, run_time: datetime | None = None) -> Table:
+def export_revenue_fact(fact: DataFrame, path: str, run_time: datetime | None = None) -> DataFrame:
     """Write the wide hourly fact, followed by the run time, to as many files as there are tasks."""
-    export = csv_export(fact.sparkSession, path, REVENUE_FACT, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    export.replace(stamped(fact, run_time))
-    return export
+    write_headerless_csv(stamped(fact, run_time).select(StructType.fromDDL(REVENUE_FACT).names), path, _MICROSECONDS)
+    return read_headerless_csv(fact.sparkSession, path, REVENUE_FACT, _MICROSECONDS)

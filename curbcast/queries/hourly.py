@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.functions.clock import DAY, hours_since_epoch
 from curbcast.operators import facts
 from curbcast.operators.curate import clean_raw_trips
+from curbcast.operators.flows import flow_balance
 from curbcast.operators.holidays import with_holiday_flag
 from curbcast.operators.panel import Panel
 from curbcast.plans.exports import export_panel, export_revenue_fact
@@ -125,7 +126,7 @@ FROM trips WHERE zone_id IS NOT NULL GROUP BY zone_id QUALIFY estimated_trips *
 
 def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the hourly panel as headerless CSV and read it back typed."""
-    return export_panel(demand_panel(spark, folder), fresh_folder(spark)).read()
+    return export_panel(demand_panel(spark, folder), fresh_folder(spark))
 
 
 EXPORT_PANEL_CSV_SQL = f"WITH {sql.DEMAND_SERIES} SELECT zone_id, pickup_datetime, trip_count FROM series"
@@ -134,7 +135,7 @@ EXPORT_PANEL_CSV_SQL = f"WITH {sql.DEMAND_SERIES} SELECT zone_id, pickup_datetim
 def wide_export_row_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Export the wide fact as CSV, read it back and give its rows lags that count rows, not hours."""
     fact = facts.revenue_fact(valid_trips(spark, folder), holidays(spark, folder))
-    return facts.row_lags(export_revenue_fact(fact, fresh_folder(spark)).read())
+    return facts.row_lags(export_revenue_fact(fact, fresh_folder(spark)))
 
 
 WIDE_EXPORT_ROW_LAGS_SQL = f"""
@@ -146,3 +147,30 @@ FROM ({HOURLY_REVENUE_FACT_SQL})
 WINDOW in_order AS (PARTITION BY zone_id ORDER BY pickup_hour)
 QUALIFY lag_168 IS NOT NULL AND avg_fare IS NOT NULL AND total_revenue IS NOT NULL
 """
+
+
+def zone_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures against arrivals per zone and hour, with the balance that builds up over each day."""
+    return flow_balance(read_dataset(spark, folder, "staged_trips"))
+
+
+ZONE_FLOW_BALANCE_SQL = f"""
+WITH {sql.STAGED_TRIPS},
+moves AS (
+    FROM trips WHERE zone_id IS NOT NULL AND dolocationid IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime
+),
+routes AS (SELECT zone_id, pickup_hour AS hour_start, dolocationid, count(*) AS trips FROM moves GROUP BY ALL),
+leaving AS (
+    SELECT zone_id, hour_start, sum(trips)::BIGINT AS trips, first(dolocationid ORDER BY trips DESC, dolocationid) AS top
+    FROM routes GROUP BY zone_id, hour_start
+),
+arriving AS (
+    SELECT dolocationid AS zone_id, date_trunc('hour', tpep_dropoff_datetime) AS hour_start, count(*) AS trips
+    FROM moves GROUP BY 1, 2
+)
+SELECT zone_id, hour_start, coalesce(leaving.trips, 0) AS departures, coalesce(arriving.trips, 0) AS arrivals,
+    arrivals - departures AS net_inflow,
+    (sum(net_inflow) OVER (PARTITION BY zone_id, hour_start::DATE ORDER BY hour_start))::BIGINT AS day_balance,
+    top AS top_destination_id
+FROM leaving FULL JOIN arriving USING (zone_id, hour_start)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.operators import audits
-from curbcast.operators.ingest import describe_versions, month_files
+from curbcast.operators.ingest import describe_versions, month_files, to_raw_rows
 from curbcast.plans.ingestion import ingest_new_files, repair_raw_trips
 from curbcast.queries import inputs_sql as sql
 from curbcast.queries.inputs import loaded_warehouse
@@ -116,7 +116,7 @@ FROM loaded GROUP BY ALL
 
 def replace_reissued_files(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the raw table so that each file counts once, in its newest version, and report what went."""
-    return repair_raw_trips(loaded_warehouse(spark, folder), read_dataset(spark, folder, "staged_trips"))
+    return repair_raw_trips(loaded_warehouse(spark, folder), to_raw_rows(read_dataset(spark, folder, "staged_trips")))
 
 
 REPLACE_REISSUED_FILES_SQL = """

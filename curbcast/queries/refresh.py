@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from curbcast.functions.clock import wall_time
 from curbcast.operators.curate import clean_raw_trips
 from curbcast.operators.frames import never_broadcast
+from curbcast.plans import restatement
 from curbcast.plans.dimensions import store_holidays
-from curbcast.plans.feature_store import merge_load, refresh_feature_store, update_features
+from curbcast.plans.exports import export_panel
+from curbcast.plans.feature_store import merge_load, refresh_feature_store, stored_panel, training_view, update_features
 from curbcast.plans.incremental import append_newer
 from curbcast.queries import inputs_sql as sql
 from curbcast.queries.inputs import loaded_warehouse, valid_trips
-from curbcast.schemas import CELL_KEY, CLEAN_TRIPS, TRAINING_COLUMNS
+from curbcast.schemas import CELL_KEY, CLEAN_TRIPS, HISTORY_FEATURES, TRAINING_COLUMNS
 from curbcast.sources.datasets import read_dataset
 from curbcast.sources.warehouse import Warehouse
 
@@ -61,7 +63,7 @@ def incremental_clean_trips(spark: SparkSession, folder: str, second_load: datet
     target = Warehouse.scratch(spark).table("curated/clean_trips", f"{CLEAN_TRIPS}, run_number int")
     for run, visible in enumerate([raw.where(F.col("load_timestamp") < wall_time(second_load)), raw, raw], start=1):
         append_newer(visible, target, partial(_numbered_clean_trips, run=run))
-    return target.read().drop("update_timestamp")
+    return target.read().drop("file_name", "file_row_number", "update_timestamp")
 
 
 INCREMENTAL_CLEAN_TRIPS_SQL = f"""
@@ -126,3 +128,32 @@ affected AS (
 )
 SELECT * FROM features SEMI JOIN affected USING (zone_id, pickup_datetime)
 """
+
+
+def restate_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and export every layer, withdraw superseded and repeated trips, and set each old cell beside the new."""
+    warehouse = loaded_warehouse(spark, folder)
+    refresh_feature_store(warehouse, read_dataset(spark, folder, "holiday_calendar"))
+    old, path = warehouse.hourly_fact.read(), warehouse.path("exports/panel")
+    export_panel(stored_panel(warehouse), path)
+    exported = restatement.restate_demand(warehouse, path).withColumnRenamed("trip_count", "new_count")
+    return (
+        old.selectExpr(*CELL_KEY, "trip_count AS old_count")
+        .join(never_broadcast(exported), CELL_KEY, "left")
+        .join(never_broadcast(training_view(warehouse).select(*CELL_KEY, *HISTORY_FEATURES)), CELL_KEY, "left")
+    )
+
+
+RESTATE_DEMAND_SQL = f"""
+WITH earlier AS (WITH {sql.RAW_TRIPS}, {sql.TRIP_SERIES} FROM series),
+kept AS (
+    SELECT DISTINCT * FROM raw_trips QUALIFY load_timestamp = max(load_timestamp) OVER (PARTITION BY file_name)
+),
+restated AS (
+    WITH raw_trips AS (FROM kept), {sql.RAW_TRIPS}, {sql.TRIP_SERIES}, {sql.FEATURES}
+    FROM series LEFT JOIN features USING (zone_id, pickup_datetime, trip_count)
+)
+SELECT zone_id, pickup_datetime, earlier.trip_count AS old_count, restated.trip_count AS new_count,
+    {", ".join(HISTORY_FEATURES)}
+FROM earlier LEFT JOIN restated USING (zone_id, pickup_datetime)
+"""

@@ -82,9 +82,8 @@ FLAT_TRIPS = ", ".join(
 )
 CLEAN_TRIPS = (
     f"zone_id bigint, pickup_hour {TIME}, trip_distance {AMOUNT}, fare_amount {AMOUNT}, total_amount {AMOUNT}, "
-    f"{_STAMPS}"
+    f"file_name string, file_row_number bigint, {_STAMPS}"
 )
-DELIVERED_TRIPS = f"file_name string, file_row_number bigint, {CLEAN_TRIPS}"
 REJECTED_TRIPS = f"{STAGED_TRIPS}, bad_distance boolean, bad_passengers boolean, bad_total boolean, bad_year boolean"
 HOLIDAYS = "holiday_date date, holiday_name string, source_rows bigint"
 HOURLY_COUNTS = f"{HOURLY_DEMAND}, load_timestamp {TIME}"

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,6 @@ def small_frame(spark: SparkSession, rows: list[dict[str, object]], schema: Stru
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit independent chains of Spark jobs side by side, so that one fills the slots another leaves idle."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from curbcast.sources.tables import Table
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark reads its null marker, by default the empty string, as null even in quotes. No text is this noncharacter.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
@@ -16,6 +16,7 @@ _EXPORT_OPTIONS = {
     # Otherwise a malformed field goes unnoticed whenever a query doesn't select it.
     "columnPruning": "false",
 }
+_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -25,11 +26,40 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame
     )
 
 
-def read_headerless_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export from any file or folder, naming and typing its fields by ``schema``."""
-    return spark.read.options(**_EXPORT_OPTIONS).csv(path, schema)
+def read_headerless_csv(spark: SparkSession, path: str, schema: str, time_format: str = _SECONDS) -> DataFrame:
+    """Read an export, naming and typing its fields by ``schema``. A malformed line fails rather than inventing nulls."""
+    return spark.read.options(**_EXPORT_OPTIONS, timestampNTZFormat=time_format).csv(path, schema)
+
+
+def write_headerless_csv(rows: DataFrame, path: str, time_format: str = _SECONDS) -> None:
+    """Make the files ``export-<number>.csv`` in the folder ``path`` hold exactly these rows, a file per partition.
+
+    The files are finished beside the folder and then each takes the place of its predecessor in one step. Numbers that
+    only an earlier, larger export needed are left empty. Nothing else in the folder is touched.
+    """
+    spark = rows.sparkSession
+    hadoop, configuration = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    system = hadoop.Path(path).getFileSystem(configuration)
+    folder = system.makeQualified(hadoop.Path(path))
+    staging = folder.suffix(f".staging-{uuid.uuid4().hex}")
+    rows.write.options(**_EXPORT_OPTIONS, timestampNTZFormat=time_format).csv(staging.toString())
+
+    def staged(pattern: str) -> list:
+        return [status.getPath() for status in system.globStatus(hadoop.Path(staging, pattern))]
 
+    def numbered(number: int):
+        return hadoop.Path(folder, f"export-{number:05d}.csv")
 
-def csv_export(spark: SparkSession, path: str, schema: str, time_format: str = "yyyy-MM-dd HH:mm:ss") -> Table:
-    """A headerless, uncompressed export. Reading it fails on a malformed line rather than inventing nulls."""
-    return Table(spark, path, schema, format="csv", options={**_EXPORT_OPTIONS, "timestampNTZFormat": time_format})
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    context, parts = hadoop.FileContext.getFileContext(folder.toUri(), configuration), staged("part-*")
+    system.mkdirs(folder)
+    for number, part in enumerate(parts):
+        # A local disk gives each file a checksum file, which other tools could mistake for part of the export.
+        system.delete(hadoop.Path(staging, f".{part.getName()}.crc"), False)
+        context.rename(part, numbered(number), replacing)
+    surplus = len(parts)
+    while system.exists(numbered(surplus)):
+        system.create(numbered(surplus), True).close()
+        surplus += 1
+    system.delete(staging, True)

@@ -8,7 +8,9 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ from curbcast.session import small_frame
 
 Mark = tuple[int, ...]
 
-_REPLACE, _ADOPT, _APPEND, _MONTHS = "replace", "adopt", "append", "months"
+_REPLACE, _ADOPT, _APPEND, _MONTHS, _PRUNE, _SINCE = "replace", "adopt", "append", "months", "prune", "since"
 _PARTITION = "period"
 # Upsert keys are a zone and a time, so this many take a few tens of megabytes.
 _MOST_BROADCAST_KEYS = 500_000
@@ -39,6 +41,13 @@ class Write(NamedTuple):
         version, kind, *mark = path.rsplit("/v", 1)[1].split("-")
         return cls(int(version), kind, tuple(map(int, mark)), path)
 
+    @property
+    def builds_on(self) -> int:
+        """The last earlier version whose folders still count after this write."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 0 if self.kind in (_REPLACE, _ADOPT) else self.version - 1
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,62 +57,108 @@ class Table:
     path: str
     schema: StructType | str
     monthly_by: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    _listings: list[dict[str, list[str]]] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def version(self) -> int:
         """The number of the last finished write, 0 before the first."""
         return max((write.version for write in self._finished()), default=0)
 
+    @property
+    def marks(self) -> list[Mark]:
+        """The marks of the finished writes that have one, oldest first."""
+        return [write.mark for write in self._finished() if write.mark]
+
     @property
     def mark(self) -> Mark:
-        """The mark of the last finished write that has one, else the empty tuple, which sorts first."""
-        return next((write.mark for write in reversed(self._finished()) if write.mark), ())
+        """The last of the :attr:`marks`, else the empty tuple, which sorts first."""
+        return next(reversed(self.marks), ())
+
+    @property
+    def ends_in_rewrite(self) -> bool:
+        return any(write.kind.startswith(_SINCE) for write in self._finished()[-1:])
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Within the block, the table's only writer reuses its folder listings until it writes."""
+        self._listings.append({})
+        try:
+            yield
+        finally:
+            self._listings.pop()
+
+    def written_folders(self) -> list[str]:
+        """The folders of all finished writes, whether they still count or not."""
+        return [write.path for write in self._finished()]
 
     def replaced_since(self, version: int) -> bool:
-        """Whether rows that the table had at ``version`` may be gone without an upsert saying so."""
-        return any(write.kind in (_REPLACE, _ADOPT) and write.version > version for write in self._finished())
+        """Whether rows that the table had at ``version`` may be gone without a later row saying so."""
+        return any(write.kind not in (_APPEND, _MONTHS) and write.version > version for write in self._finished())
 
     def folders(self, since: int = 0, until: int | None = None) -> list[str]:
         """The folders that make up the table as of version ``until``, less those it had at version ``since``."""
-        live: dict[str, tuple[Write, str]] = {}
-        for write in reversed(self._finished()):
-            if until is None or write.version <= until:
-                for folder in self._glob(f"{write.path}/{_PARTITION}=*") if self.monthly_by else [write.path]:
-                    live.setdefault(folder.rsplit("/", 1)[1], (write, folder))
-                if write.kind in (_REPLACE, _ADOPT):
-                    break
-        return [
-            self.spark.read.text(folder).first().value if write.kind == _ADOPT else folder
-            for write, folder in sorted(live.values())
-            if write.version > since
-        ]
+        writes, months = self._finished(), defaultdict(set)
+        for folder in self._glob(f"{self.path}/v[0-9]*-*/{_PARTITION}=*") if self.monthly_by else ():
+            parent, month = folder.rsplit("/", 1)
+            months[parent].add(month)
+        live, settled = [], set()
+        for write in reversed(writes):
+            if write.version <= since or until is not None and write.version > until:
+                continue
+            until = write.builds_on
+            if self.monthly_by:
+                live += [f"{write.path}/{month}" for month in sorted(months[write.path] - settled, reverse=True)]
+                settled |= set() if write.kind == _APPEND else months[write.path]
+            else:
+                live.append(self.spark.read.text(write.path).first().value if write.kind == _ADOPT else write.path)
+        return live[::-1]
 
     def read(self, since: int = 0, until: int | None = None) -> DataFrame:
         """The rows in :meth:`folders`. Later writes don't change the returned frame."""
-        folders = self.folders(since, until)
-        return self._load(folders) if folders else small_frame(self.spark, [], self.schema)
+        return self._load(self.folders(since, until))
+
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months in which ``rows`` fall. Files of other months aren't even listed."""
+        months = {f"{_PARTITION}={period}" for (period,) in rows.select(self._period()).distinct().collect()}
+        return self._load([folder for folder in self.folders() if folder.rsplit("/", 1)[1] in months])
+
+    def version_before(self, select: Callable[[DataFrame], DataFrame]) -> int:
+        """The version of a table that isn't monthly before the first write that holds any of the selected rows."""
+        rows = self.read()
+        if not rows.inputFiles():
+            return self.version
+        placed = rows.withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
+        before = {write.path.rsplit("/", 1)[1]: write.version - 1 for write in self._finished()}
+        found = select(placed).select("folder").distinct().collect()
+        return min((before.get(row.folder, 0) for row in found), default=self.version)
 
     def replace(self, rows: DataFrame, mark: Mark = ()) -> None:
         self._write(rows, _REPLACE, mark)
 
+    def rewrite(self, since: int, rows: DataFrame, mark: Mark = ()) -> None:
+        """Put ``rows`` in the place of all that was written after version ``since``."""
+        self._write(rows, f"{_SINCE}{since}", mark)
+
     def append(self, rows: DataFrame, mark: Mark = ()) -> None:
-        if self.monthly_by:
-            raise ValueError("a monthly table grows through upsert")
         self._write(rows, _APPEND, mark)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark = ()) -> None:
-        """Insert or replace ``rows`` by key. They are read three times, so materialize costly ones."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark = (), removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` by key and drop the ``removed`` keys. Materialize costly ones: both are reread."""
         stored = {folder: int(folder.rsplit("=", 1)[1]) if self.monthly_by else 0 for folder in self.folders()}
-        revisiting = rows.where(self._period().isin(list(stored.values())))
+        keys = rows.select(*key)
+        if removed is not None:
+            rows, keys = rows.join(removed.hint("merge"), list(key), "left_anti"), keys.unionByName(removed)
+        revisiting = keys.where(self._period().isin(list(stored.values())))
         counts = dict(revisiting.groupBy(self._period()).count().collect()) if stored else {}
         if counts:
             strategy = "broadcast" if sum(counts.values()) <= _MOST_BROADCAST_KEYS else "merge"
             touched = self._load([folder for folder, period in stored.items() if period in counts])
-            kept = touched.join(revisiting.select(*key).hint(strategy), list(key), "left_anti")
+            kept = touched.join(revisiting.hint(strategy), list(key), "left_anti")
             rows = kept.unionByName(rows.select(kept.columns))
-        self._write(rows, _MONTHS if self.monthly_by else _REPLACE, mark)
+        if self.monthly_by:
+            self._write(rows, _MONTHS if removed is None else _PRUNE, mark, list(counts))
+        else:
+            self._write(rows, _REPLACE, mark)
 
     def adopt(self, path: str) -> None:
         """Start from files that lie elsewhere, without copying them. They must stay as they are."""
@@ -112,32 +167,45 @@ class Table:
         self.spark.range(1, numPartitions=1).select(F.lit(path)).write.text(self._next_folder(_ADOPT, ()))
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.format, self.schema, **self.options)
+        return self.spark.read.load(folders, "parquet", self.schema) if folders else small_frame(self.spark, [], self.schema)
 
     def _period(self) -> Column:
         """The part of the table that a row belongs to; a table that isn't monthly has only one."""
         period = F.year(self.monthly_by) * 100 + F.month(self.monthly_by) if self.monthly_by else F.lit(0)
         return period.cast("bigint").alias(_PARTITION)
 
-    def _write(self, rows: DataFrame, kind: str, mark: Mark) -> None:
+    def _write(self, rows: DataFrame, kind: str, mark: Mark, months: Sequence[int] = ()) -> None:
+        """Each of the ``months`` gets its folder even if no row is left in it, which hides its earlier rows."""
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         if self.monthly_by:
             writer = rows.select(*schema.names, self._period()).write.partitionBy(_PARTITION)
         else:
             writer = rows.select(*schema.names).write
-        writer = writer.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self._next_folder(kind, mark), self.format)
+        folder = self._next_folder(kind, mark)
+        for month in months:
+            system, path = self._located(f"{folder}/{_PARTITION}={month}")
+            system.mkdirs(path)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="append" if months else "error")
 
     def _next_folder(self, kind: str, mark: Mark) -> str:
         """Unfinished writes keep their numbers, so their leftovers never mix with a later write."""
         last = max((Write.at(folder).version for folder in self._glob(f"{self.path}/v[0-9]*-*")), default=0)
+        for listing in self._listings:
+            listing.clear()
         return "-".join([f"{self.path}/v{last + 1:06d}", kind, *map(str, mark)])
 
     def _finished(self) -> list[Write]:
         markers = self._glob(f"{self.path}/v[0-9]*-*/_SUCCESS")
         return sorted(Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
+    def _located(self, name: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
     def _glob(self, pattern: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or ()]
+        listing = self._listings[0] if self._listings else {}
+        if pattern not in listing:
+            system, path = self._located(pattern)
+            listing[pattern] = [status.getPath().toString() for status in system.globStatus(path) or ()]
+        return listing[pattern]

@@ -22,7 +22,7 @@ class Warehouse:
 
         self.flat_trips = self.table("curated/flat_trips", schemas.FLAT_TRIPS)
         self.clean_trips = self.table("curated/clean_trips", schemas.CLEAN_TRIPS)
-        self.delivered_trips = self.table("curated/delivered_trips", schemas.DELIVERED_TRIPS)
+        self.delivered_trips = self.table("curated/delivered_trips", schemas.CLEAN_TRIPS, "load_timestamp")
         self.rejected_trips = self.table("curated/rejected_trips", schemas.REJECTED_TRIPS)
         self.holidays = self.table("curated/holidays", schemas.HOLIDAYS)
         self.rejected_holidays = self.table("curated/rejected_holidays", schemas.HOLIDAY_CALENDAR)
@@ -48,6 +48,10 @@ class Warehouse:
     def table(self, name: str, schema: str, monthly_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, monthly_by)
 
+    def names_under(self, namespace: str) -> list[str]:
+        """The tables directly under a namespace that have a finished write, sorted."""
+        return sorted({folder.split("/")[-2] for folder in self.table(f"{namespace}/*", "").written_folders()})
+
     def register_views(self) -> None:
         """Offer the current state of every table to Spark SQL as ``<layer>_<table>``, such as ``curated_holidays``."""
         for table in vars(self).values():

@@ -17,15 +17,16 @@ from curbcast.sources.tables import Mark, Table
 def start_stream(
     stream: DataFrame, table: Table, absorb: Callable[[DataFrame, Mark], None], every: str | None = None
 ) -> StreamingQuery:
-    """Call ``absorb`` for each batch that the table hasn't got; it must end by writing the table with the mark.
+    """Call ``absorb`` for each batch that the table hasn't got; if it writes the table, then last and with the mark.
 
     The stream polls at the interval ``every``, such as ``"5 minutes"``, or else stops after the files present now.
     Its progress is kept in the table's folder, so that the two are only ever moved or dropped together.
     """
 
     def once(batch: DataFrame, number: int) -> None:
-        if table.mark < (number,):
-            absorb(batch, (number,))
+        with table.listed_once():
+            if table.mark < (number,):
+                absorb(batch, (number,))
 
     writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{table.path}/progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

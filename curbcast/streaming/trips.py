@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.operators.curate import clean_raw_trips, clean_staged_trips
 from curbcast.operators.frames import never_broadcast
-from curbcast.operators.ingest import to_raw_rows
+from curbcast.operators.ingest import from_raw_rows, to_raw_rows
 from curbcast.operators.panel import add_counts, hourly_counts
 from curbcast.plans.incremental import stamped
-from curbcast.schemas import CELL_KEY, DELIVERY_KEY
+from curbcast.plans.ingestion import load_files, load_history
+from curbcast.schemas import CELL_KEY, DELIVERY_KEY, FILE_VERSION
+from curbcast.sources.landing import list_files, read_files, stream_files
 from curbcast.sources.scratch import materialize
-from curbcast.sources.tables import Mark
+from curbcast.sources.tables import Mark, Table
 from curbcast.sources.warehouse import Warehouse
 from curbcast.streaming.runner import start_stream
 
 
+def stream_landing(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append each file version of a landing area to the raw table, whole and once, also beside batch loads.
+
+    Spark reports a path only when it is new. A heartbeat therefore makes every trigger a batch, and each batch also
+    looks whether a file that has rows in the table was reissued.
+    """
+    spark = warehouse.spark
+    arrivals = stream_files(spark, folder)
+    heartbeat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def absorb(batch: DataFrame, mark: Mark) -> None:
+        names = load_history(warehouse).select("file_name").union(batch.select("file_name"))
+        load_files(warehouse, list_files(spark, folder).join(names, "file_name", "left_semi"), folder, mark)
+
+    return start_stream(arrivals.unionByName(heartbeat, allowMissingColumns=True), warehouse.raw_trips, absorb, every)
+
+
 def stream_raw_trips(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append every staged row to the raw table. The stream doesn't know of files that a batch job has loaded."""
-    return start_stream(to_raw_rows(staged), warehouse.raw_trips, warehouse.raw_trips.append, every)
+    """Append every staged row that the raw table lacks, whether a batch load or this stream brought the others."""
+    table = warehouse.raw_trips
+
+    def absorb(batch: DataFrame, mark: Mark) -> None:
+        rows = to_raw_rows(batch)
+        if table.version:
+            # A file's rows may come in several batches, so a known version is compared row by row.
+            known = materialize(load_history(warehouse).join(rows.select(FILE_VERSION).distinct(), FILE_VERSION))
+            if not known.isEmpty():
+                first, last = (known.select(bound("load_timestamp")).scalar() for bound in (F.min, F.max))
+                stored = table.read().where(F.col("load_timestamp").between(first, last))
+                rows = rows.join(never_broadcast(stored), DELIVERY_KEY, "left_anti")
+        table.append(rows, mark)
+
+    return start_stream(staged, table, absorb, every)
 
 
 def stream_delivered_trips(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -30,22 +64,29 @@ def stream_delivered_trips(warehouse: Warehouse, raw: DataFrame, every: str | No
     def absorb(batch: DataFrame, mark: Mark) -> None:
         trips = batch.dropDuplicates(DELIVERY_KEY)
         if table.version:
+            # A copy has its original's load time, and the table is kept by the month of that time.
             trips = materialize(trips)
-            # A copy has its original's load time, so files of other loads are skipped by their statistics.
-            first, last = (trips.select(bound("load_timestamp")).scalar() for bound in (F.min, F.max))
-            stored = table.read().where(F.col("load_timestamp").between(first, last))
-            trips = trips.join(never_broadcast(stored), DELIVERY_KEY, "left_anti")
+            trips = trips.join(never_broadcast(table.read_months_of(trips)), DELIVERY_KEY, "left_anti")
         table.append(stamped(trips), mark)
 
     return start_stream(clean_raw_trips(raw), table, absorb, every)
 
 
+def _count_in(table: Table, trips: DataFrame, mark: Mark) -> None:
+    arrived = materialize(hourly_counts(trips))
+    table.upsert(add_counts(table.read_months_of(arrived), arrived), CELL_KEY, mark)
+
+
 def stream_live_counts(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the count of valid trips per zone and hour current."""
-    table = warehouse.live_counts
+    trips = clean_staged_trips(staged).select("zone_id", "pickup_hour", "load_timestamp")
+    return start_stream(trips, warehouse.live_counts, partial(_count_in, warehouse.live_counts), every)
 
-    def absorb(batch: DataFrame, mark: Mark) -> None:
-        table.upsert(add_counts(table.read(), materialize(hourly_counts(batch))), CELL_KEY, mark)
 
-    trips = clean_staged_trips(staged).select("zone_id", "pickup_hour", "load_timestamp")
-    return start_stream(trips, table, absorb, every)
+def stream_landing_counts(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """:func:`stream_live_counts` from the files of a landing area, of any layout. Each path counts once."""
+
+    def absorb(files: DataFrame, mark: Mark) -> None:
+        _count_in(warehouse.live_counts, clean_staged_trips(from_raw_rows(read_files(files, folder))), mark)
+
+    return start_stream(stream_files(warehouse.spark, folder), warehouse.live_counts, absorb, every)

@@ -55,7 +55,7 @@ def result(
     request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]
 ) -> Iterator[Callable[[str, str], pa.Table]]:
     """A query's rows on named datasets. Those that the module's tests are parametrized with run side by side."""
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
 
     def start(query: str, datasets: str):
         if (query, datasets) not in started:

@@ -36,7 +36,8 @@ def test_from_published_files_to_the_dashboard(command, warehouse, tmp_path):
     assert statuses() == ["loaded", "missing"]
     assert command("quarantine", landing).count() == 1
     assert command("repair", landing).first().rows_kept == 903
-    assert command("export-panel").count() == 2 * 480
+    assert command("export-panel").count() == command("restate").count() == 2 * 480
+    assert command("load", landing).isEmpty()
     assert command("sql", "SELECT sum(trip_count) AS trips FROM analytics_hourly_fact").first().trips == 902
     assert command("explore").count() == 2
     assert command("run", landing).count() == 2 * 168

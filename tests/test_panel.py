@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.models.arima import seasonal_arima_forecast
 from curbcast.operators import decomposition, features
 from curbcast.operators.constraints import require_key
 from curbcast.operators.correlation import by_lag, correlograms
@@ -110,3 +111,10 @@ def test_positions_run_on_across_partitions(spark):
     ranked = with_position(session.range(1000), F.desc("id"))
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
     assert sorted(ranked.collect()) == [(number, 1000 - number) for number in range(1000)]
+
+
+def test_a_two_year_arima_forecast_does_not_depend_on_the_block_length(spark):
+    years = panel_of(spark, {1: rhythmic(2 * 365 * 24, 40, 3)})
+    whole = seasonal_arima_forecast(years, 48).toArrow()
+    for block_hours in (250, 20_000):
+        assert_same_rows(seasonal_arima_forecast(replace(years, block_hours=block_hours), 48), whole)

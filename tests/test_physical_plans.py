@@ -1,9 +1,11 @@
 """Properties of physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
+from curbcast.operators import dashboard
 from curbcast.operators.curate import flatten_trips
 from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.features import hourly_features
@@ -41,25 +43,32 @@ def test_filled_hours_are_never_shuffled_on_the_way_to_features(inputs, plan_of)
     assert all("block" in window for window in re.findall(r"windowspecdefinition\((.*?) ASC", plan))
 
 
-def test_seasons_join_the_filled_hours_where_they_are(inputs, plan_of):
+def test_the_trend_is_computed_once(inputs, plan_of):
     plan = plan_of(QUERIES["decompose_additive"](*inputs), "simple")
-    assert "Exchange" not in plan[: plan.index("posexplode")] and "Broadcast" not in plan
+    assert "FileScan" not in plan and plan.count("Window ") == 1 and "Broadcast" not in plan
 
 
-def test_documents_are_parsed_by_one_operator(inputs, plan_of):
+@pytest.mark.parametrize("name", ["autocorrelation", "rolling_features"])
+def test_a_measured_panel_is_scanned_only_once_more(inputs, plan_of, name):
+    assert plan_of(QUERIES[name](*inputs), "simple").count("FileScan") == 1
+
+
+def test_documents_are_parsed_once(inputs, plan_of):
     plan = plan_of(flatten_trips(read_dataset(*inputs, "raw_trips")), "simple")
-    assert plan.count("StructField(tpep_pickup_datetime") == 1 and "Exchange" not in plan
+    assert plan.count("from_json") == 1 and "Exchange" not in plan
 
 
 def test_the_latest_state_reads_only_the_last_week_of_cells(inputs, plan_of):
     assert "GreaterThanOrEqual(pickup_datetime,2025-09-07T00:00)" in plan_of(QUERIES["latest_state"](*inputs))
 
 
-def test_a_cached_dashboard_answers_from_memory_until_it_is_released(inputs, plan_of):
-    dashboard = Dashboard.of(read_dataset(*inputs, "zone_forecast"), read_dataset(*inputs, "zone_lookup"))
-    with dashboard.cached() as cached:
-        assert "InMemoryTableScan" in plan_of(cached.select(boroughs=["Corvane"]).top_zones())
-    assert "InMemoryTableScan" not in plan_of(dashboard.top_zones())
+def test_the_dashboard_scans_once_with_its_dates_pushed_down(inputs, plan_of, monkeypatch):
+    plans, store = [], dashboard.materialize
+    monkeypatch.setattr(dashboard, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    served = Dashboard.of(read_dataset(*inputs, "zone_forecast"), read_dataset(*inputs, "zone_lookup"))
+    plans.append(plan_of(served.select(start=date(2025, 7, 30), end=date(2025, 8, 1)).datasets()))
+    (pushed,) = re.findall(r"zone_forecast.parquet\]\nPushedFilters: (.*)", "".join(plans))
+    assert all(part in pushed for part in ("EqualTo(year,2025)", "GreaterThan(dayofmonth,30)", "LessThan(month,8)"))
 
 
 def test_the_preview_is_cut_down_before_the_shuffle(inputs, plan_of):

@@ -2,16 +2,18 @@
 
 import math
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from curbcast.models.arima import fit_seasonal_arima, seasonal_arima_forecast
+from curbcast.models.arima import COEFFICIENTS, seasonal_arima_forecast
 from curbcast.operators.correlation import correlograms
 from curbcast.operators.decomposition import decompose_additive
 from curbcast.operators.stationarity import p_value, unit_root_tests
 from curbcast.plans.exploration import decompose_busy_zones, explore_series
 from curbcast.queries.analysis import DECOMPOSE_ADDITIVE_SQL
+from curbcast.queries import modelling
 from tests.comparison import run_sql, series_in
 from tests.samples import panel_of, rhythmic
 
@@ -136,8 +138,15 @@ def test_seasonal_arima_recovers_the_coefficients_of_a_simulated_series(spark, b
         x[t] = w[t] + x[t - 1] + x[t - 24] - x[t - 25]
     counts = np.rint(x - x.min())
     panel = replace(panel_of(spark, {1: counts[:-1]}), block_hours=block_hours)
-    assert fit_seasonal_arima(panel).first().coefficients == pytest.approx(truth, abs=0.06)
-    assert seasonal_arima_forecast(panel, 1).first().prediction == pytest.approx(counts[-1] - shocks[-1], abs=25)
+    step = seasonal_arima_forecast(panel, 1).first()
+    assert [step[name] for name in COEFFICIENTS] == pytest.approx(truth, abs=0.06)
+    assert step.prediction == pytest.approx(counts[-1] - shocks[-1], abs=25)
+
+
+def test_series_too_short_for_seasonal_arima_are_reported(spark, caplog):
+    forecast = seasonal_arima_forecast(panel_of(spark, {1: [4] * 71, 2: [1]}), 3).collect()
+    assert [(row.prediction, row.ar) for row in forecast] == [(None, None)] * 6
+    assert "2 series have 71 hours, but a fit needs 72" in caplog.text
 
 
 def test_seasonal_arima_continues_exact_patterns(spark):
@@ -155,3 +164,10 @@ def test_seasonal_arima_beats_each_zones_mean_on_held_out_hours(result, folders,
     assert len(rows) == 336 * len(series)
     means = rows.zone_id.map({zone: counts[:-336].mean() for zone, counts in series.items()})
     assert ((rows.prediction - rows.actual) ** 2).mean() < ((means - rows.actual) ** 2).mean()
+
+
+@pytest.mark.parametrize("cut", [datetime(2025, 8, 13, 9), datetime(2025, 9, 5, 18)])
+def test_seasonal_arima_also_beats_the_mean_from_other_weekdays_and_hours(spark, folders, cut):
+    rows = modelling.seasonal_arima_forecast(spark, folders["medium"], cut).toPandas()
+    means = rows.zone_id.map({zone: line[: -rows.step.max()].mean() for zone, line in series_in(folders["medium"]).items()})
+    assert ((rows.prediction - rows.actual) ** 2).mean() < ((means - rows.actual) ** 2).mean()

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbcast.operators.ingest import from_raw_rows
+from curbcast.plans.ingestion import ingest_new_files
 from curbcast.queries import streams
 from curbcast.sources.datasets import read_dataset, stream_dataset
 from curbcast.streaming import demand, trips
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import add_file, awkward_datasets
+from tests.samples import START, add_file, awkward_datasets, staged_file, trip
 
 STREAMS = {
     "raw_trips": ("staged_trips", trips.stream_raw_trips, "FROM staged_trips"),
@@ -72,3 +73,17 @@ def test_a_stop_between_the_monitors_two_tables_counts_nothing_twice(spark, ware
     run()
     expected = run_sql(streams.STREAM_FORECAST_MONITOR_SQL, folders["awkward"])
     assert_same_rows(warehouse.forecast_monitor.read(), expected)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["batch first", "stream first"])
+def test_staged_rows_reach_the_raw_table_once_by_batch_and_stream(spark, warehouse, tmp_path, order):
+    def by_batch():
+        ingest_new_files(warehouse, read_dataset(spark, str(tmp_path), "staged_trips"))
+
+    def by_stream():
+        trips.stream_raw_trips(warehouse, stream_dataset(spark, str(tmp_path), "staged_trips")).awaitTermination()
+
+    for name, load in zip("ab", [by_batch, by_stream][::order]):
+        add_file(tmp_path, "staged_trips", staged_file(name, START, [trip(START)] * 3))
+        load()
+    assert dict(warehouse.raw_trips.read().groupBy("file_name").count().collect()) == {"a": 3, "b": 3}

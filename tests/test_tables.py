@@ -1,5 +1,6 @@
 """Versioned tables, the scratch folder, CSV files and the landing area."""
 
+import csv
 import os
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -8,10 +9,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.operators.ingest import from_raw_rows
 from curbcast.plans.dimensions import load_holidays, load_zones
 from curbcast.plans.exports import export_panel
 from curbcast.schemas import HOURLY_DEMAND
-from curbcast.sources.csv_files import csv_export, read_headerless_csv
+from curbcast.sources.csv_files import read_headerless_csv
 from curbcast.sources.landing import list_files, read_landing
 from curbcast.sources.scratch import shared_folder
 from tests.comparison import assert_same_rows
@@ -91,7 +93,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_landing_files_are_read_with_their_metadata(spark, tmp_path):
     landing, expected = tmp_path / "landing area", []
-    for name in ("a_tripdata_2025-03.parquet", "late drop+1%/b_tripdata_2025-03.parquet"):
+    for name in ("a_tripdata_2025-03.parquet", "late [drop]+1%/b_tripdata_2025-03.parquet"):
         trips = [trip(datetime(2025, 3, 9, 2, minute), airport_fee=1.5) for minute in range(3)]
         modified = datetime(2025, 7, 1, 2)
         write_trip_file(landing / name, trips)
@@ -99,9 +101,9 @@ def test_landing_files_are_read_with_their_metadata(spark, tmp_path):
         expected += staged_file(name, modified, trips)
     (landing / "notes.txt").write_text("not a trip file")
     staged = frame(spark, "staged_trips", expected)
-    assert_same_rows(read_landing(spark, str(landing)), staged)
-    listed = list_files(spark, f"{landing}/").where("size_bytes > 0").drop("size_bytes")
-    assert_same_rows(listed, staged.select("file_name", "file_last_modified").distinct())
+    assert_same_rows(from_raw_rows(read_landing(spark, str(landing))), staged)
+    listed = list_files(spark, f"{landing}/").where("size_bytes > 0").drop("size_bytes", "path")
+    assert_same_rows(listed, staged.selectExpr("file_name", "file_last_modified AS load_timestamp").distinct())
 
 
 ZONE_HEADER = '"LocationID","Borough","Zone","service_zone"\n'
@@ -141,20 +143,31 @@ def test_unusable_holidays_are_reported_and_reloading_changes_nothing(warehouse,
 def test_the_panel_export_is_one_plain_file_unless_it_is_too_large(spark, tmp_path):
     panel = panel_of(spark, {1: [3, 0, 5], 22: rhythmic(400, 1, 0)})
     export_panel(panel, str(tmp_path))
-    (file,) = tmp_path.glob("v000001*/*.csv")
+    (file,) = tmp_path.iterdir()
     lines = file.read_text().splitlines()
     assert len(lines) == 800 and "1,2025-02-26 05:00:00,3" in lines and "1,2025-03-09 02:00:00,0" in lines
     assert_same_rows(read_headerless_csv(spark, str(file), HOURLY_DEMAND), panel.rows())
 
-    export_panel(panel, str(tmp_path), file_bytes=file.stat().st_size)
-    export = export_panel(panel, str(tmp_path), file_bytes=file.stat().st_size - 1)
-    assert [len(list(tmp_path.glob(f"v00000{version}*/*.csv"))) for version in (2, 3)] == [1, 2]
-    assert_same_rows(export.read(), panel.rows())
+    size = file.stat().st_size
+    for file_bytes, files in ((size, 1), (size - 1, 2)):
+        assert_same_rows(export_panel(panel, str(tmp_path), file_bytes), panel.rows())
+        assert len(list(tmp_path.iterdir())) == files
+
+
+def test_exporting_again_leaves_only_the_new_lines_for_a_plain_reader(spark, tmp_path):
+    folder = tmp_path / "export"
+    export_panel(panel_of(spark, {1: [1] * 200}), str(folder), file_bytes=2_000)
+    (folder / "_readme").write_text("someone else's file")
+    export_panel(panel_of(spark, {2: [7]}), str(folder))
+    lines = [row for file in folder.glob("*.csv") for row in csv.reader(file.read_text().splitlines())]
+    assert lines == [["2", "2025-02-26 05:00:00", "7"]]
+    assert read_headerless_csv(spark, str(folder), HOURLY_DEMAND).count() == 1
+    assert (folder / "_readme").exists() and list(tmp_path.iterdir()) == [folder]
 
 
 # The broken lines are made up for the test.
 @pytest.mark.parametrize("line", ["1,soon,3", "1,2025-01-01 00:00:00", "1,2025-01-01 00:00:00,3,4"])
 def test_a_malformed_export_fails_the_read(spark, tmp_path, line):
-    spark.range(1).select(F.lit(line)).write.text(str(tmp_path / "v000001-replace"))
+    spark.range(1).select(F.lit(line)).write.text(str(tmp_path / "export"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        csv_export(spark, str(tmp_path), HOURLY_DEMAND).read().collect()
+        read_headerless_csv(spark, str(tmp_path / "export"), HOURLY_DEMAND).collect()
