@@ -3,6 +3,9 @@
 Documents are tokenised into blocks of a few megabytes. A block sends each of its distinct n-grams once, with its own
 count, to the shard that owns that range of hashes, and the shard returns the totals in the same order. However frequent
 an n-gram is, it costs one entry per block. Lists travel as compressed arrays, about five bytes for each n-gram.
+
+So that lists stay long in a huge corpus, no sender addresses more than a few thousand shards. Where that is too few,
+relays merge the requests of many blocks for one range, ask finer shards in the same way, and pass the totals back.
 """
 
 from __future__ import annotations
@@ -21,16 +24,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.arrays import slices
 from curbcast.llm.buffers import offsets_of, portions
 from curbcast.llm.columns import or_empty
 from curbcast.sources.scratch import materialize
 
 _BLOCKS = "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary"
-_REQUESTS = "block bigint, n bigint, shard bigint, gaps binary, counts binary"
-_REPLIES = "block bigint, n bigint, shard bigint, totals binary, new_types bigint"
+_REQUESTS = "sender bigint, n bigint, shard bigint, gaps binary, counts binary"
+_REPLIES = "sender bigint, n bigint, shard bigint, totals binary, types bigint"
 
 _BLOCK_BYTES = 10 << 20
 _TOKENS_PER_SHARD = 1 << 20
+_MOST_SHARDS_PER_SENDER = 8_192
 _START, _END = xxhash.xxh64_intdigest(b" start "), xxhash.xxh64_intdigest(b" end ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Words keep all 64 bits of their hash. Longer n-grams keep 56: among a trillion, one in 72,000 shares its count.
@@ -99,36 +104,75 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _request(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-        block, number = Block.read(row), row["block"][0].as_py()
+def _requests(sender: int, n: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Ascending hashes and their counts, as one row for each shard that owns any of them."""
+    owners = ((hashes >> 32) * shards >> 32).view(np.int64)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    ranges = [slice(*ends) for ends in pairwise([*firsts, len(hashes)])]
+    gaps = np.diff(hashes, prepend=np.uint64(0))
+    gaps[firsts] = hashes[firsts]
+    return pa.record_batch(
+        {
+            "sender": np.full(len(firsts), sender),
+            "n": np.full(len(firsts), n),
+            "shard": owners[firsts],
+            "gaps": [_packed(gaps[part]) for part in ranges],
+            "counts": [_packed(counts[part]) for part in ranges],
+        }
+    )
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for row in slices(batches, 1):
+        block = Block.read(row)
         trained = np.repeat(block.training, block.lengths)
         for n, (hashes, which) in enumerate(block.ngrams(order), 1):
             counts = np.bincount(which[trained], minlength=len(hashes))
-            owners = ((hashes >> 32) * shards >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            ranges = [slice(*ends) for ends in pairwise([*firsts, len(hashes)])]
-            gaps = np.diff(hashes, prepend=np.uint64(0))
-            gaps[firsts] = hashes[firsts]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(firsts), number),
-                    "n": np.full(len(firsts), n),
-                    "shard": owners[firsts],
-                    "gaps": [_packed(gaps[part]) for part in ranges],
-                    "counts": [_packed(counts[part]) for part in ranges],
-                }
-            )
+            yield _requests(row["block"][0].as_py(), n, hashes, counts, shards)
 
 
-def _reply(requests: pa.Table) -> pa.Table:
+def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes asked for, their summed counts, and for each request which of them it names."""
     asked = [np.cumsum(_unpacked(gaps)) for gaps in requests["gaps"]]
-    _, which = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(which, np.concatenate([_unpacked(counts) for counts in requests["counts"]]))
-    answers = np.split(totals[which], np.cumsum([len(hashes) for hashes in asked[:-1]], dtype=int))
-    new_types = [np.count_nonzero(totals)] + [0] * (len(asked) - 1)
-    addresses = {name: requests[name] for name in ("block", "n", "shard")}
-    return pa.table({**addresses, "totals": [_packed(answer) for answer in answers], "new_types": new_types})
+    hashes, which = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(which, np.concatenate([_unpacked(counts) for counts in requests["counts"]]))
+    return hashes, counts, np.split(which, np.cumsum([len(some) for some in asked[:-1]], dtype=int))
+
+
+def _totals(replies: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpacked(totals) for totals in replies.sort_by("shard")["totals"]])
+
+
+def _reply(requests: pa.Table, relayed: pa.Table | None) -> pa.Table:
+    """Answer from the requests' own counts or, in a relay, from the replies to it. The first row counts the types."""
+    _, totals, named = _merged(requests)
+    types = np.count_nonzero(totals)
+    if relayed is not None:
+        totals, types = _totals(relayed), pc.sum(relayed["types"]).as_py()
+    addresses = {name: requests[name] for name in ("sender", "n", "shard")}
+    answers = [_packed(totals[which]) for which in named]
+    return pa.table({**addresses, "totals": answers, "types": [types] + [0] * (len(named) - 1)})
+
+
+def _replies_to(requests: DataFrame, shards: int, needed: int) -> DataFrame:
+    """Answer requests that are addressed to ``shards`` shards, when it takes ``needed`` to keep each one small."""
+    if shards >= needed:
+        answered = requests.groupBy("n", "shard").applyInArrow(lambda asking: _reply(asking, None), _REPLIES)
+    else:
+        relays, finer = math.ceil(needed / shards), min(needed, shards * _MOST_SHARDS_PER_SENDER)
+
+        def pass_on(asking: pa.Table) -> pa.Table:
+            hashes, counts, _ = _merged(asking)
+            return pa.table(_requests(asking["relay"][0].as_py(), asking["n"][0].as_py(), hashes, counts, finer))
+
+        relay = (F.col("n") * shards + F.col("shard")) * relays + F.pmod(F.xxhash64("sender"), relays)
+        by_relay = requests.withColumn("relay", relay).groupBy("relay")
+        relayed = _replies_to(by_relay.applyInArrow(pass_on, _REQUESTS), finer, needed)
+        answered = by_relay.cogroup(relayed.groupBy("sender")).applyInArrow(_reply, _REPLIES)
+    replies = materialize(answered)
+    # The requests are by far the largest thing on disk, and Spark would keep them until its next garbage collection.
+    answered.rdd.cleanShuffleDependencies(blocking=True)
+    return replies
 
 
 class Counted(NamedTuple):
@@ -155,14 +199,13 @@ class CountedCorpus:
 
         def counted(block: Block, replies: pa.Table) -> Iterator[Counted]:
             for n, (_, which) in enumerate(block.ngrams(order), 1):
-                answers = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")["totals"]
-                yield Counted(which, np.concatenate([_unpacked(totals) for totals in answers]).astype(float)[which])
+                yield Counted(which, _totals(replies.filter(pc.equal(replies["n"], n))).astype(float)[which])
 
         def run(row: pa.Table, replies: pa.Table) -> pa.Table:
             block = Block.read(row)
             return work(block, counted(block, replies))
 
-        return self.blocks.groupBy("block").cogroup(self.replies.groupBy("block")).applyInArrow(run, schema)
+        return self.blocks.groupBy("block").cogroup(self.replies.groupBy("sender")).applyInArrow(run, schema)
 
 
 def count_ngrams(docs: DataFrame, order: int) -> CountedCorpus:
@@ -170,20 +213,16 @@ def count_ngrams(docs: DataFrame, order: int) -> CountedCorpus:
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per document.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), F.col("training").eqNullSafe(True).alias("training")
-    )
+    training = F.col("training").eqNullSafe(True).alias("training")
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), training)
     blocks = materialize(texts.mapInArrow(_tokenise, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.select(F.inline(F.arrays_zip("training", "lengths")))
     totals = sizes.agg(F.sum("lengths"), F.count_if("training"), F.sum(F.when(F.col("training"), F.col("lengths"))))
     all_tokens, documents, tokens = (total or 0 for total in totals.first())
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(all_tokens / _TOKENS_PER_SHARD), partitions)
-    requests = blocks.mapInArrow(lambda batches: _request(batches, order, shards), _REQUESTS)
-    answered = requests.groupBy("n", "shard").applyInArrow(_reply, _REPLIES)
-    replies = materialize(answered)
-    # The requests are by far the largest thing on disk, and Spark would keep them until its next garbage collection.
-    answered.rdd.cleanShuffleDependencies(blocking=True)
-    types = replies.where(F.col("n") == 1).agg(F.sum("new_types")).first()[0] or 0
+    needed = max(math.ceil(all_tokens / _TOKENS_PER_SHARD), min(partitions, _MOST_SHARDS_PER_SENDER))
+    shards = min(needed, _MOST_SHARDS_PER_SENDER)
+    replies = _replies_to(blocks.mapInArrow(lambda batches: _ask(batches, order, shards), _REQUESTS), shards, needed)
+    types = replies.where(F.col("n") == 1).agg(F.sum("types")).first()[0] or 0
     return CountedCorpus(blocks, replies, order, documents, tokens, types)

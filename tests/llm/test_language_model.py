@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.llm import ngram_counts
 from curbcast.llm.language_model import held_out_counts, mixture_weights, score_by_interpolation
 from curbcast.llm.ngram_counts import count_ngrams
 from curbcast.llm.queries import language_model_scores
@@ -60,7 +61,10 @@ def weights(spark):
     return mixture_weights(cells["cell"].to_numpy(), cells["count"].to_numpy(), 3)
 
 
-def test_scores_equal_those_from_plain_counts(spark, weights):
+@pytest.mark.parametrize("shards_per_sender", [3, 100], ids=["through two levels of relays", "directly"])
+def test_scores_equal_those_from_plain_counts(spark, weights, monkeypatch, shards_per_sender):
+    monkeypatch.setattr(ngram_counts, "_TOKENS_PER_SHARD", 4_000)
+    monkeypatch.setattr(ngram_counts, "_MOST_SHARDS_PER_SENDER", shards_per_sender)
     expected = []
     for doc_id, text in CORPUS:
         unigrams = [COUNTS[event[0]] for event in events(text)]
