@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.buffers import bytes_of, offsets_of
-from curbcast.llm.columns import or_empty
+from curbcast.llm.columns import decodable
 
 _FORMATTED = "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -100,7 +100,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Sorted lists of at most so many turns. A long conversation is spread over tasks by ranges of its turn numbers."""
     rows = turns.select(
         F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("range")).alias("section"),
-        F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said"),
+        F.struct("turn", decodable("role").alias("role"), decodable("text").alias("text")).alias("said"),
     )
     of_conversation = Window.partitionBy("section.conv_id")
     sizes = rows.groupBy("section").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))

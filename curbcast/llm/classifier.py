@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.llm.buffers import portions
-from curbcast.llm.columns import or_empty
+from curbcast.llm.columns import decodable
 
 _CHARACTER_NGRAMS = (3, 4, 5)
 _ODD = np.uint32(0x9E3779B1)
@@ -76,7 +76,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """``embeddings`` has a row per bucket; ``output`` and ``bias`` turn their mean into the logits of labels 0 and 1."""
+    """``embeddings`` has a row per bucket; ``output`` and ``bias`` turn their mean into logits of labels 0 and 1."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -95,7 +95,7 @@ class SubwordClassifier:
                 scores[rows] = _softmax(_mean_logits(texts[rows].to_pylist(), logits.value) + bias)[:, 1]
             return pa.array(scores)
 
-        return probability(or_empty(text))
+        return probability(decodable(text))
 
 
 def _mean_logits(texts: list[str], logits: np.ndarray) -> np.ndarray:
@@ -144,7 +144,7 @@ def train_classifier(
     teach nothing, repeated rows count once, and of contradicting labels the lower holds.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = docs.select("doc_id", decodable("text").alias("text"))
     texts = texts.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))
     drawn = texts.select("doc_id", "lot", F.octet_length("text").alias("size")).join(known, "doc_id").distinct()
     chosen, room = {}, settings.max_bytes

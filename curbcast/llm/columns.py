@@ -13,6 +13,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """:func:`or_empty`, with U+FFFD for malformed UTF-8, which Spark tolerates but Python can't decode."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` is much faster, and does just that to ASCII text."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -67,8 +67,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not seen.where(F.col("root") != F.col("largest")).count():
             return seen.select("node", "root")
         shortened = links.join(seen.select(F.col("node").alias("parent"), "root"), "parent")
-        grouped = shortened.select("node", F.col("root").alias("parent"), F.pmod(F.xxhash64("node"), groups).alias("group"))
-        links = materialize(grouped.coalesce(groups).groupBy("group").applyInArrow(_collapse, LINKS).coalesce(groups))
+        group = F.pmod(F.xxhash64("node"), groups).alias("group")
+        grouped = shortened.select("node", F.col("root").alias("parent"), group).coalesce(groups)
+        links = materialize(grouped.groupBy("group").applyInArrow(_collapse, LINKS).coalesce(groups))
 
 
 def smallest_in_component(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:

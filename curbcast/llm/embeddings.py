@@ -50,7 +50,7 @@ class EmbeddingComponents(NamedTuple):
 
 
 def _classified(embeddings: DataFrame) -> DataFrame:
-    """Each row with the ``block`` of vectors it may be compared with, and a digest of its ``content`` if it is usable."""
+    """Each row with the ``block`` of vectors it may be compared with and, if usable, a digest of its ``content``."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
@@ -59,7 +59,9 @@ def _classified(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", vector, block.alias("block"), F.when(usable, content).alias("content"))
 
 
-def _reach_at_threshold(index: MultiIndex, sample: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
+def _reach_at_threshold(
+    index: MultiIndex, sample: np.ndarray, threshold: float, random: np.random.Generator
+) -> np.ndarray:
     """The reach needed by made-up neighbours that are only just close enough, which are the hardest to find."""
     needed = []
     for _ in range(_TRIAL_ROUNDS):
@@ -101,7 +103,7 @@ def _calibrated_index(nodes: DataFrame, threshold: float, settings: IndexSetting
     thinned = nodes.where(F.col("content.half_0") % math.ceil(total / (2 * settings.sample_size + 64)) == 0)
     drawn = thinned.orderBy("content").limit(settings.sample_size).select("node", "block", "embedding").toArrow()
     (drawn,) = drawn.combine_chunks().to_batches()
-    sample = unit_rows(drawn["embedding"], drawn["embedding"].value_lengths().to_numpy().max())
+    sample = unit_rows(drawn["embedding"], np.bincount(drawn["embedding"].value_lengths()).argmax())
     random = np.random.default_rng(settings.seed)
     codewords = min(math.ceil(math.sqrt(largest / settings.cell_size)), math.ceil(len(sample) / 4))
     index = MultiIndex.fit(sample, codewords, random)
@@ -136,7 +138,7 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
     """For each vector with links in a tile: how many rows it is linked to there, and the smallest node they lead to."""
     for tiles in slices(batches):
         members = tiles["members"].flatten()
-        node, copies, at_home, side = (np.asarray(members.field(name)) for name in ("node", "copies", "at_home", "side"))
+        node, copies, at_home, side = map(np.asarray, map(members.field, ("node", "copies", "at_home", "side")))
         parent, n_links = node.copy(), np.zeros(len(node), np.int64)
         bounds = offsets_of(tiles["members"].value_lengths().to_numpy())
         for tile in map(slice, bounds[:-1], bounds[1:]):
@@ -166,8 +168,8 @@ def embedding_components(
 ) -> EmbeddingComponents:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` that have one label and a cosine of at least ``threshold``.
 
-    Per row: ``vec_id``, its ``n_links`` to other rows, the smallest id that links reach as ``component_id``, and whether
-    it is ``kept`` as that smallest. No link is below the threshold.
+    Per row: ``vec_id``, its ``n_links`` to other rows, the smallest id that links reach as ``component_id``, and
+    whether it is ``kept`` as that smallest. No link is below the threshold.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     value. Vectors of different lengths aren't compared. Repeated rows are separate vectors that link with each other.

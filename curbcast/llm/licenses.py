@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from curbcast.llm.columns import or_empty
+from curbcast.llm.columns import decodable
 
 
 class Notice(NamedTuple):
@@ -139,4 +139,4 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         matcher = NoticeMatcher(notices)
         return pa.array([matcher.scan(text.as_py()) for text in texts], to_arrow_type(schema))
 
-    return docs.select("doc_id", scan(or_empty("text")).alias("scan")).select("doc_id", "scan.*")
+    return docs.select("doc_id", scan(decodable("text")).alias("scan")).select("doc_id", "scan.*")

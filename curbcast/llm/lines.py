@@ -58,8 +58,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
         heats.withColumn("lane", F.when(F.col("rank") <= min_documents, _FINAL_LANE).otherwise(F.col("lane")))
     )
     common = F.max("rank").over(Window.partitionBy(*_GROUP)) >= min_documents
-    dropped = final.withColumn("dropped", (F.col("lane") != _FINAL_LANE) | common & (F.col("rank") > 1)).where("dropped")
-    words = dropped.groupBy("key", word_of(F.col("position")).alias("word")).agg(bits_of(F.col("position")).alias("bits"))
+    judged = final.withColumn("dropped", (F.col("lane") != _FINAL_LANE) | common & (F.col("rank") > 1))
+    position = F.col("position")
+    words = judged.where("dropped").groupBy("key", word_of(position).alias("word")).agg(bits_of(position).alias("bits"))
     return words.groupBy("key").agg(
         F.sum(F.bit_count("bits")).alias("n_dropped"),
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("bits"))))).alias("keep"),

@@ -65,7 +65,7 @@ class MultiIndex:
         front, back = np.split(vectors, [self.first.shape[1]], axis=1)
         return _excess(front, self.first), _excess(back, self.second)
 
-    def reach_needed(self, queries: np.ndarray, targets: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    def reach_needed(self, queries: np.ndarray, targets: np.ndarray, pairs: tuple[np.ndarray, ...]) -> np.ndarray:
         """For pairs of a query's and a target's row number, the least reach at which the query visits the target."""
         query, target = pairs
         halves = zip(self._excesses(queries), self._excesses(targets))

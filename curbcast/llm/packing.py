@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.buffers import portions
-from curbcast.llm.columns import or_empty
+from curbcast.llm.columns import decodable
 from curbcast.llm.tokens import ID, Encoder, TokenStream
 
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -103,7 +103,9 @@ def _sequences(stream: TokenStream, cuts: np.ndarray, settings: PackingSettings)
     )
 
 
-def _pack_run(batches: Iterator[pa.RecordBatch], encoder: Encoder, settings: PackingSettings) -> Iterator[pa.RecordBatch]:
+def _pack_run(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, settings: PackingSettings
+) -> Iterator[pa.RecordBatch]:
     """Plan some hundreds of sequences at a time. The last of them stays open and is planned again with the next."""
     rest = None
     for batch in batches:
@@ -146,15 +148,16 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
         raise ValueError("the window must be positive and no penalty negative")
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file, settings.end_id))
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     runs = _in_runs(texts, settings.documents_per_run)
     sequences = runs.mapInArrow(lambda batches: _pack_run(batches, encoder.value, settings), _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the CRC-32 of its ids in place of them: a manifest of the packed data."""
-    ids = F.substring("ids", (F.col("offset") * ID.itemsize + 1).cast("int"), (F.col("length") * ID.itemsize).cast("int"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    """One row per piece, with its own ``ids`` and their CRC-32."""
+    before, size = ((F.col(name) * ID.itemsize).cast("int") for name in ("offset", "length"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.withColumn("ids", F.substring("ids", before + 1, size)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )

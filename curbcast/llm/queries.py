@@ -92,7 +92,7 @@ def _span_list(spans: Column, name: str) -> Column:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds credentials. The counts and the digest cover the plain patterns, ``spans`` all kinds."""
+    """Where each document holds credentials. Counts and digest cover the plain patterns, ``spans`` all kinds."""
     spans = F.col("spans")
 
     def count(kind: str) -> Column:
@@ -108,12 +108,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document lies once all are packed into sequences of 2,048 tokens."""
-    return pieces_of(pack_sequences(read_corpus(spark, folder, "documents"), tokenizer_file()))
+    return pieces_of(pack_sequences(read_corpus(spark, folder, "documents"), tokenizer_file())).drop("ids")
 
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (
-    SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '{WORD}') AS w
+    SELECT row_number() OVER () AS n, doc_id,
+        regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '{WORD}') AS w
     FROM documents
 ),
 items AS (SELECT item_id, regexp_extract_all(translate(text, {_A_TO_Z}), '{WORD}') AS w FROM benchmark),
@@ -152,7 +153,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMON_LINES_SQL = rf"""
-WITH docs AS (SELECT row_number() OVER () AS n, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+WITH docs AS (
+    SELECT row_number() OVER () AS n, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+),
 lines AS (SELECT n, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM docs),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_A_TO_Z}) AS key FROM lines
@@ -180,8 +183,12 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's links to others of its label at a cosine of 0.98 or more, and the group that they put it in."""
-    return embedding_components(read_corpus(spark, folder, "embeddings")).rows
+    """Each vector's links to others of its label at a cosine of 0.98 or more, and the group that they put it in.
+
+    ``index_recall`` is what the index reached of the links that brute force found for a sample of the vectors.
+    """
+    rows, recall = embedding_components(read_corpus(spark, folder, "embeddings"))
+    return rows.withColumn("index_recall", F.lit(recall))
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:

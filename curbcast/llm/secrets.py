@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from curbcast.llm.columns import or_empty
+from curbcast.llm.columns import decodable
 from curbcast.llm.key_formats import der_key, from_base64, openssh_key, signed_token
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, confirmed: boolean>>"
@@ -102,4 +102,4 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         found = [find_secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]
         return pa.array(found, to_arrow_type(spans))
 
-    return docs.select("doc_id", scan(or_empty("text")).alias("spans"))
+    return docs.select("doc_id", scan(decodable("text")).alias("spans"))

@@ -119,6 +119,6 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Exactly one row of each of the :func:`simhash_components`: the one with the smallest id."""
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance).select(F.col("leader").alias("key")).distinct()
+    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance).selectExpr("leader AS key").distinct()
     keyed = boxed(docs).withColumn("key", row_key(F.col("row.doc_id"), F.col("row.text")))
     return keyed.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

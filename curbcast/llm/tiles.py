@@ -12,9 +12,9 @@ from curbcast.sources.scratch import materialize
 def deal_into_tiles(entries: DataFrame, chunk_size: int) -> DataFrame:
     """Give rows of ``bucket`` and ``node`` a ``tile`` in place of the bucket, and a ``side`` of 0 or 1.
 
-    A bucket is cut into chunks of about ``chunk_size`` nodes. Each chunk is a tile with only side 0, and each two chunks
-    are the sides of another. Any two nodes of a bucket thus meet exactly once: within a one-sided tile, or across the
-    sides of a two-sided one. A node that is alone in its bucket is left out. ``entries`` is read twice.
+    A bucket is cut into chunks of about ``chunk_size`` nodes. Each chunk is a tile with only side 0, and each two
+    chunks are the sides of another. Any two nodes of a bucket thus meet exactly once: within a one-sided tile, or
+    across a two-sided one. A node that is alone in its bucket is left out. ``entries`` is read twice.
     """
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     # Spark splits the large partitions of a join only if both sides are shuffled for that join alone.

@@ -37,13 +37,15 @@ CONVERSATIONS = {
     for conv_id in (1, 2, 3, 4, None)
 }
 
-tricky = st.lists(st.sampled_from([*TEMPLATE.controls, "\\", "<", "/s>", "<\\/s>", "[", "\n", "é", "😀", "a"])).map("".join)
+fragments = st.sampled_from([*TEMPLATE.controls, "\\", "<", "/s>", "<\\/s>", "[", "\n", "é", "😀", "a"])
+tricky = st.lists(fragments).map("".join)
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.tuples(st.just("assistant") | tricky, tricky), max_size=4), max_size=4))
 def test_assembly_round_trips_and_masks_only_the_assistant(conversations):
-    turns = pa.array([[("skipped", "")], *conversations], pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})))
+    turn = pa.struct({"role": pa.string(), "text": pa.string()})
+    turns = pa.array([[("skipped", "")], *conversations], pa.list_(turn))
     for said, row in zip(conversations, assemble(turns[1:], TEMPLATE).to_pylist(), strict=True):
         assert TEMPLATE.parse(row["text"]) == said
         assert [row["text"].count(control) for control in TEMPLATE.controls] == [len(said)] * 3 + [0] * 4

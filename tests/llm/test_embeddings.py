@@ -22,7 +22,7 @@ def brute_force(rows):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
     leaders = [smallest_id(rows[row][0] for row in group) for group in components(len(rows), np.argwhere(linked))]
-    return [(row[0], int(links), leader, row[0] == leader) for row, links, leader in zip(rows, linked.sum(axis=1), leaders)]
+    return [(row[0], int(links.sum()), leader, row[0] == leader) for row, links, leader in zip(rows, linked, leaders)]
 
 
 def test_the_traversal_visits_exactly_the_cells_within_reach_nearest_first():

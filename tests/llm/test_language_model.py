@@ -88,7 +88,8 @@ def test_weights_are_those_of_plain_expectation_maximisation_on_deleted_document
         best = np.full(4, 0.25)
         for _ in range(300):
             best = (best * likelihoods / (likelihoods @ best)[:, None]).mean(axis=0)
-        assert np.log(likelihoods @ weights[:, bucket]).mean() == pytest.approx(np.log(likelihoods @ best).mean(), abs=0.02)
+        learned, optimal = (np.log(likelihoods @ mixture).mean() for mixture in (weights[:, bucket], best))
+        assert learned == pytest.approx(optimal, abs=0.02)
 
 
 @pytest.mark.parametrize("context", [("w0", "w1"), ("never", "w1"), ("never", "seen"), (" start ", " start ")])

@@ -35,7 +35,9 @@ def brute_force(rows, min_documents):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    return [(doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text in rows]
+    return [
+        (doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text in rows
+    ]
 
 
 @pytest.mark.parametrize("min_documents", [2, 3])

@@ -5,6 +5,9 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from curbcast.llm import packing
@@ -38,7 +41,8 @@ def test_the_queue_finds_the_optimum_of_the_quadratic_recurrence(seed):
 
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_only_overlong_sentences_may_be_cut_inside(vocabulary):
-    stream = Encoder(tokenizer_file(vocabulary), 1).encode(pa.array([1, 2, 3]), pa.array(["a b. c d!", "", "a b c d e"]))
+    texts = pa.array(["a b. c d!", "", "a b c d e"])
+    stream = Encoder(tokenizer_file(vocabulary), 1).encode(pa.array([1, 2, 3]), texts)
     positions, penalties = allowed_cuts(stream, PackingSettings(window=256, longest_sentence=4))
     assert dict(zip(positions, penalties)) == {0: 0, 3: 16, 7: 0, 8: 0, 10: 64, 12: 64, 14: 0}
 
@@ -62,19 +66,34 @@ def test_sequences_hold_every_id_once_and_in_order(spark, monkeypatch, vocabular
     assert rebuilt == [(doc_id, len(ids := ids_of(tokenizer, text)), ids) for doc_id, text in in_order]
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    encoder, tokenizer = Encoder(tokenizer_file(), 1), Tokenizer.from_file(tokenizer_file())
+    parts = st.sampled_from([*"aZÉßİΣ1'.,!)* \n\u0301\u00a0\u0958", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"])
+
+    @hypothesis_settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(parts).map("".join))
+    def agrees(text):
+        assert encoder.encode(pa.array([1]), pa.array([text])).ids.tolist() == ids_of(tokenizer, text)
+
+    agrees()
+
+
 def test_packing_does_not_depend_on_partitioning(spark):
     settings = PackingSettings(window=128, documents_per_run=40)
-    first, second = (pack_sequences(documents(spark, CORPUS[:200], parts), tokenizer_file(), settings) for parts in (1, 6))
+    spreads = (documents(spark, CORPUS[:200], parts) for parts in (1, 6))
+    first, second = (pack_sequences(docs, tokenizer_file(), settings) for docs in spreads)
     assert unordered(first) == unordered(second)
     assert pack_sequences(documents(spark, []), tokenizer_file()).isEmpty()
 
 
 def test_the_manifest_of_the_sample_corpus(spark, folders):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {row.doc_id: ids_of(tokenizer, row.text) for row in read_corpus(spark, folders["medium"], "documents").collect()}
+    docs = read_corpus(spark, folders["medium"], "documents")
+    ids = {row.doc_id: ids_of(tokenizer, row.text) for row in docs.collect()}
     pieces = packed_pieces(spark, folders["medium"]).collect()
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own.tobytes()), len(ids[piece.doc_id]))
     tokens = sum(piece.length for piece in pieces)
-    assert tokens == sum(map(len, ids.values())) and tokens / len({piece.sequence_id for piece in pieces}) > 0.98 * 2_048
+    assert tokens == sum(map(len, ids.values()))
+    assert tokens / len({piece.sequence_id for piece in pieces}) > 0.98 * 2_048

@@ -22,7 +22,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folders, tmp_path):
         10_007: f"{fresh[4]} {given['benchmark'].first().text}",
         10_008: fresh[5],
     }
-    given["documents"] = given["documents"].unionByName(documents(spark, planted.items()).select("doc_id", "text"), True)
+    added = documents(spark, planted.items()).select("doc_id", "text")
+    given["documents"] = given["documents"].unionByName(added, allowMissingColumns=True)
     for name, rows in given.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
@@ -39,3 +40,11 @@ def test_stages_keep_the_columns_of_odd_input(spark, folders, stage, rows):
     result = materialize(stage(spark, docs, folders["small"]))
     assert result.dtypes == docs.dtypes and result.count() <= len(rows)
     assert result.where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
+
+
+def test_malformed_text_passes_through_all_stages(spark, folders):
+    # The broken byte is made up for the test.
+    docs = read_corpus(spark, folders["small"], "documents").withColumn("text", F.expr("text || string(x'FF')"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folders["small"]))
+    assert docs.select("doc_id").distinct().count() > 100 and docs.where("length(ids) != 4 * length").isEmpty()

@@ -16,7 +16,8 @@ def odd_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_corpus")
     short = [row for row in test_lines.CORPUS + test_decontamination.CORPUS if len(row[1] or "") < 30_000]
     documents(spark, short).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, test_decontamination.BENCHMARK, test_decontamination.ITEMS).write.parquet(str(folder / "benchmark.parquet"))
+    items = frame(spark, test_decontamination.BENCHMARK, test_decontamination.ITEMS)
+    items.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -78,7 +78,8 @@ def test_long_chains_and_large_stars_become_components(spark):
     shuffled = random.Random(2).sample(range(1_000), 1_000)
     pairs = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(1_000, 1_999))]
     pairs += [(2_999, node) for node in range(2_000, 2_999)]
-    roots = connected_components(frame(spark, [(max(pair), min(pair)) for pair in pairs], LINKS).select("node", "parent"))
+    links = frame(spark, [(max(pair), min(pair)) for pair in pairs], LINKS)
+    roots = connected_components(links.select("node", "parent"))
     assert sorted(roots.collect()) == [(node, node // 1_000 * 1_000) for node in range(3_000)]
 
 
