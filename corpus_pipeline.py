@@ -20,7 +20,7 @@ from curbcast.sources.scratch import fresh_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. It accepts no null or blank text, and nothing without any labels."""
+    """Keep what the quality classifier accepts. Its bias alone judges a null or blank text; without labels, all go."""
     return keep_accepted(docs, quality_classifier(docs, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null or empty text is just its end token."""
+    """One row per piece of a document, with its ids and place in a sequence. A null or empty text is one end token."""
     return pieces_of(pack_sequences(docs, tokenizer_file()))
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each writes Parquet to the scratch folder for the next to read."""
+    """Apply the stages to the folder's ``documents``. Each writes Parquet to the scratch folder for the next."""
     folder, docs = fresh_folder(spark), read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
