@@ -128,7 +128,8 @@ class Panel:
 
     def with_zones(self, zones: DataFrame) -> Panel:
         """The same span for exactly these distinct zones."""
-        return self._narrowed(lambda rows: rows.join(zones, "zone_id", "left_semi"), zones=zones, zone_count=zones.count())
+        count = zones.count()
+        return self._narrowed(lambda rows: rows.join(zones, "zone_id", "left_semi"), zones=zones, zone_count=count)
 
     def emptied(self) -> Panel:
         return self._narrowed(lambda rows: rows.limit(0), zones=self.zones.limit(0), zone_count=0, hours=0)

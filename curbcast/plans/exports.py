@@ -1,4 +1,4 @@
-"""CSV exports for work outside the warehouse. Each replaces the earlier one at its path, and is returned as read back."""
+"""CSV exports for work outside the warehouse. Each replaces the earlier one at its path and is read back."""
 
 from __future__ import annotations
 

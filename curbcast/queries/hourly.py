@@ -161,7 +161,8 @@ moves AS (
 ),
 routes AS (SELECT zone_id, pickup_hour AS hour_start, dolocationid, count(*) AS trips FROM moves GROUP BY ALL),
 leaving AS (
-    SELECT zone_id, hour_start, sum(trips)::BIGINT AS trips, first(dolocationid ORDER BY trips DESC, dolocationid) AS top
+    SELECT zone_id, hour_start, sum(trips)::BIGINT AS trips,
+        first(dolocationid ORDER BY trips DESC, dolocationid) AS top
     FROM routes GROUP BY zone_id, hour_start
 ),
 arriving AS (

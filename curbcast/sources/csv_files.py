@@ -27,7 +27,7 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: str, time_format: str = _SECONDS) -> DataFrame:
-    """Read an export, naming and typing its fields by ``schema``. A malformed line fails rather than inventing nulls."""
+    """Read an export, naming and typing its fields by ``schema``. A malformed line fails the read."""
     return spark.read.options(**_EXPORT_OPTIONS, timestampNTZFormat=time_format).csv(path, schema)
 
 

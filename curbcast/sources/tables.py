@@ -167,7 +167,9 @@ class Table:
         self.spark.range(1, numPartitions=1).select(F.lit(path)).write.text(self._next_folder(_ADOPT, ()))
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", self.schema) if folders else small_frame(self.spark, [], self.schema)
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _period(self) -> Column:
         """The part of the table that a row belongs to; a table that isn't monthly has only one."""

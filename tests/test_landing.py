@@ -47,7 +47,8 @@ def test_one_load_keeps_every_column_of_files_whose_types_differ(warehouse, land
     assert load_landing(warehouse, str(landing)).isEmpty()
 
     raw, time = warehouse.raw_trips.read(), {"tpep_pickup_datetime": "2025-03-09 02:15:00.000000"}
-    assert [json.loads(row.data) for row in raw.sort("file_name").collect()] == [newer | time, zoned | time, older | time]
+    records = [json.loads(row.data) for row in raw.sort("file_name").collect()]
+    assert records == [newer | time, zoned | time, older | time]
     assert flatten_trips(raw).select("pickup_datetime", "passenger_count").collect() == [(PICKUP, 2)] * 3
 
 

@@ -169,5 +169,6 @@ def test_seasonal_arima_beats_each_zones_mean_on_held_out_hours(result, folders,
 @pytest.mark.parametrize("cut", [datetime(2025, 8, 13, 9), datetime(2025, 9, 5, 18)])
 def test_seasonal_arima_also_beats_the_mean_from_other_weekdays_and_hours(spark, folders, cut):
     rows = modelling.seasonal_arima_forecast(spark, folders["medium"], cut).toPandas()
-    means = rows.zone_id.map({zone: line[: -rows.step.max()].mean() for zone, line in series_in(folders["medium"]).items()})
+    series = series_in(folders["medium"])
+    means = rows.zone_id.map({zone: counts[: -rows.step.max()].mean() for zone, counts in series.items()})
     assert ((rows.prediction - rows.actual) ** 2).mean() < ((means - rows.actual) ** 2).mean()
