@@ -26,7 +26,7 @@ _SEQUENCES = f"ids binary, n_tokens bigint, pieces array<struct<{', '.join(f'{na
 
 _PORTION_BYTES = 4 << 20
 _MOST_RUNS = 1 << 16
-_SAMPLES_PER_RUN = 16
+_SAMPLES_PER_RUN = 64
 _FORCED_CUTS_PER_WINDOW = 128
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,10 @@ ID = np.dtype("<u4")
 _SENTENCE_END = "[.!?。！？][\"')”]*"
 _SENTENCE_BREAK = re.compile(rf"(?a){_SENTENCE_END}(?=\s)|\n")
 _SPACING_PROBE = " It's  one,\ttwo.\n\n3 x\r\ny\x0b\x0cz "
-_MOST_REMEMBERED_BYTES = 160 << 20
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?*#$%&)"
+_SPELLING_PROBE = [_LETTERS + _MARKS, *(f"Word{mark}" for mark in _MARKS)]
+_MOST_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 1_024
 
@@ -44,11 +48,19 @@ class TokenStream(NamedTuple):
         )
 
 
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Split words of Latin letters and closing marks into both, with A to Z lower-cased. Other words are all stem."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(words))
+    return pc.if_else(plain, pc.ascii_lower(stems), words), pc.if_else(plain, marks, "")
+
+
 class Encoder:
     """A ``tokenizers`` file, applied without special tokens.
 
     A tokenizer that discards white space gives a text the ids of its words, one after the other. Words are then encoded
-    once and remembered, up to a fixed size, which is several times faster. Other tokenizers get whole texts.
+    once and remembered, up to a fixed size, which is several times faster. If it also ignores case and sets closing
+    marks apart, "Word," is remembered as "word" and ",". Probes tell which holds; other tokenizers get whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -60,11 +72,16 @@ class Encoder:
         self._known_bytes = 0
         whole = np.array(self._tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids, ID)
         self._by_word = whole.tobytes() == b"".join(self._encode_words(_SPACING_PROBE.split()))
+        stems, marks = (self._encode_words(parts.to_pylist()) for parts in _stems_and_marks(pa.array(_SPELLING_PROBE)))
+        self._by_stem = self._encode_words(_SPELLING_PROBE) == [stem + mark for stem, mark in zip(stems, marks)]
 
     def encode(self, doc_ids: pa.Array, texts: pa.Array) -> TokenStream:
         """Each text's ids and then the end id. Sentences end at line ends and after words that end in a stop."""
         ids, text_ends, sentence_ends = (self._word_by_word if self._by_word else self._text_by_text)(texts)
-        inner = np.setdiff1d(sentence_ends, np.append(text_ends, 0))
+        is_end = np.zeros(len(ids) + 1, bool)
+        is_end[sentence_ends] = True
+        is_end[0] = is_end[text_ends] = False
+        inner = np.flatnonzero(is_end)
         return TokenStream(
             np.insert(ids, text_ends, self._end_id),
             doc_ids,
@@ -86,14 +103,22 @@ class Encoder:
         lines = pc.split_pattern(texts, "\n")
         words = pc.ascii_split_whitespace(lines.flatten())
         coded = words.flatten().dictionary_encode()
-        data, offsets = bytes_of(self._ids_of(coded.dictionary.to_pylist()).take(coded.indices))
+        data, offsets = bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
         word_bounds = offsets // ID.itemsize
         line_bounds = word_bounds[words.offsets.to_numpy()]
         stops = pc.match_substring_regex(coded.dictionary, f"{_SENTENCE_END}$").to_numpy(zero_copy_only=False)
         sentence_ends = np.concatenate([line_bounds, word_bounds[1:][stops[coded.indices.to_numpy()]]])
         return data.view(ID), line_bounds[lines.offsets.to_numpy()[1:]], sentence_ends
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not self._by_stem:
+            return self._recalled(words)
+        stems, marks = (parts.dictionary_encode() for parts in _stems_and_marks(words))
+        ids = (self._recalled(coded.dictionary).take(coded.indices) for coded in (stems, marks))
+        return pc.binary_join_element_wise(*ids, pa.scalar(b"", pa.large_binary()))
+
+    def _recalled(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, words))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
