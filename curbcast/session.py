@@ -42,4 +42,7 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Seq
     """Submit independent chains of Spark jobs side by side, so that one fills the slots another leaves idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
+        try:
+            return [future.result() for future in started]
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
