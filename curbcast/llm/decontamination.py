@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.columns import once
-from curbcast.llm.phrase_index import build_index, match_phrases, words_of
+from curbcast.llm.phrase_index import build_index, match_phrases, word_count, words_of
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -35,7 +35,7 @@ def find_contamination(
     postings = build_index(docs) if postings is None else postings
     return match_phrases(docs, postings, benchmark_windows(benchmark, window), slop).select(
         "row",
-        F.size(words_of(F.col("row.text"))).cast("bigint").alias("n_words"),
+        word_count(F.col("row.text")).alias("n_words"),
         F.sort_array(F.array_distinct(F.flatten("matches.positions"))).alias("hit_positions"),
         F.sort_array(F.array_distinct(F.flatten("matches.tags"))).alias("item_ids"),
     )

@@ -13,16 +13,27 @@ from curbcast.llm.columns import ascii_lower, boxed, once, or_empty
 from curbcast.operators.frames import never_broadcast
 from curbcast.sources.scratch import fresh_folder, materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests a list of single characters with one table lookup, but each range of characters with a call of its own.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+# Sorted terms and the rising documents and positions under each are stored best as differences.
+_DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
 
 _MOST_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 48
 _SALTS = 64
+# Beyond this ratio to the shortest list, shuffling a list costs more than checking the places it would rule out.
+_LONGEST_USEFUL_LIST = 64
 
 
 def words_of(text: Column) -> Column:
     """Runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Null has none."""
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(WORD), 0)
+    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0)
+
+
+def word_count(text: Column) -> Column:
+    """The number of :func:`words_of`, without the cost of lower-casing them."""
+    return F.regexp_count(or_empty(text), F.lit(_WORD)).cast("bigint")
 
 
 def _document(doc_id: Column, text: Column) -> Column:
@@ -40,7 +51,7 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     numbered = docs.select(_document(F.col("doc_id"), F.col("text")), "text")
     words = numbered.select("document", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
     postings = words.select(F.xxhash64("word").alias("term"), "document", "position")
-    postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
+    postings.sortWithinPartitions("term").write.options(**_DELTA_ENCODED).parquet(path)
     return spark.read.schema(postings.schema).parquet(path)
 
 
@@ -68,9 +79,10 @@ def _rarest_terms(postings: DataFrame, phrases: DataFrame, lists: int, small: bo
         *slots.columns,
         F.row_number().over(of_phrase.orderBy("count", "offset")).alias("rank"),
         F.every(F.col("count").isNotNull()).over(of_phrase).alias("possible"),
-        F.least(F.count("*").over(of_phrase), F.lit(lists)).alias("lists"),
+        (F.col("count") <= F.min("count").over(of_phrase) * _LONGEST_USEFUL_LIST).alias("useful"),
     )
-    return ranked.where(F.col("possible") & (F.col("rank") <= lists)).drop("possible", "rank")
+    chosen = ranked.where(F.col("possible") & F.col("useful") & (F.col("rank") <= lists))
+    return chosen.select(*slots.columns, F.count("*").over(of_phrase).alias("lists"))
 
 
 def _candidates(postings: DataFrame, phrases: DataFrame, slop: int, lists: int) -> DataFrame:
@@ -105,8 +117,8 @@ def match_phrases(docs: DataFrame, postings: DataFrame, phrases: DataFrame, slop
 
     ``phrases`` has ``words``, as :func:`words_of` gives them, and ``tags`` to report with them. A phrase matches at a
     ``start`` if each of its words stands within ``slop`` positions of where the start puts it, so a slop of 0 finds
-    exact phrases. A match also has the ``positions`` at which the words were found. The postings of ``lists`` words
-    per phrase are intersected, which affects only speed. Null and empty texts and phrases match nothing.
+    exact phrases. A match also has the ``positions`` at which the words were found. The postings of up to ``lists``
+    words per phrase are intersected, which affects only speed. Null and empty texts and phrases match nothing.
     """
     phrases = materialize(phrases.select("words", "tags", F.monotonically_increasing_id().alias("phrase")))
     rows = boxed(docs).select("row", _document(F.col("row.doc_id"), F.col("row.text")))

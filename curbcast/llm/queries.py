@@ -16,13 +16,13 @@ from curbcast.llm.language_model import score_by_interpolation
 from curbcast.llm.licenses import scan_licenses
 from curbcast.llm.lines import apply_bitmaps, keep_bitmaps
 from curbcast.llm.packing import pack_sequences, pieces_of
-from curbcast.llm.phrase_index import WORD
 from curbcast.llm.secrets import scan_secrets
 from curbcast.llm.simhash import simhash_components
 
 QUALITY_THRESHOLD = 0.7
 
 _LICENSE_NAMES = ("mit license", "apache license", "general public license")
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
 
@@ -114,10 +114,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (
     SELECT row_number() OVER () AS n, doc_id,
-        regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '{WORD}') AS w
+        regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '{_WORD}') AS w
     FROM documents
 ),
-items AS (SELECT item_id, regexp_extract_all(translate(text, {_A_TO_Z}), '{WORD}') AS w FROM benchmark),
+items AS (SELECT item_id, regexp_extract_all(translate(text, {_A_TO_Z}), '{_WORD}') AS w FROM benchmark),
 windows AS (
     SELECT item_id, least(len(w), 10) AS size, array_to_string(w[i : i + 9], ' ') AS phrase
     FROM items, unnest(range(1, greatest(len(w) - 9, 1) + 1)) starts(i) WHERE len(w) > 0
