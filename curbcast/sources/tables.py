@@ -3,7 +3,7 @@
 Each write goes to a new numbered folder and counts only once Spark has put ``_SUCCESS`` there. Nothing is changed
 in place or deleted, so readers see the state before a write or after it. A write can carry a *mark*, the position
 in its input that it reached; rows and mark appear together, which is what makes jobs safe to run again.
-A table takes one writer at a time.
+A write adds rows, or takes the place of some months, of the latest writes or of all. There is one writer at a time.
 """
 
 from __future__ import annotations
