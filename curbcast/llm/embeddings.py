@@ -20,6 +20,7 @@ from curbcast.functions.arrays import slices
 from curbcast.llm.buffers import offsets_of
 from curbcast.llm.components import smallest_in_component, smallest_reachable
 from curbcast.llm.multi_index import MultiIndex, unit_rows
+from curbcast.llm.sharing import broadcast
 from curbcast.llm.tiles import deal_into_tiles
 from curbcast.sources.scratch import materialize
 
@@ -76,7 +77,7 @@ def _reach_at_threshold(
 
 def _reach_of_true_links(nodes: DataFrame, queries: pa.RecordBatch, index: MultiIndex, threshold: float) -> pa.Table:
     """Compare the queries with all vectors, and count their links by the ``steps`` of reach that finding them takes."""
-    shared = nodes.sparkSession.sparkContext.broadcast((queries, index))
+    shared = broadcast(nodes.sparkSession, (queries, index))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, index = shared.value
@@ -120,7 +121,7 @@ def _calibrated_index(nodes: DataFrame, threshold: float, settings: IndexSetting
 
 def _visits(nodes: DataFrame, index: MultiIndex, reach: float) -> DataFrame:
     """Each vector in its own cell and in the later cells it reaches: a pair can meet only in the later of its homes."""
-    shared = nodes.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast(nodes.sparkSession, index)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.buffers import portions
 from curbcast.llm.columns import decodable
+from curbcast.llm.sharing import broadcast
 from curbcast.llm.tokens import ID, Encoder, TokenStream
 
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -147,7 +148,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
     if settings.window < 1 or min(settings.sentence_penalty, settings.forced_penalty) < 0:
         raise ValueError("the window must be positive and no penalty negative")
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file, settings.end_id))
+    encoder = broadcast(docs.sparkSession, Encoder(tokenizer_file, settings.end_id))
     texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     runs = _in_runs(texts, settings.documents_per_run)
     sequences = runs.mapInArrow(lambda batches: _pack_run(batches, encoder.value, settings), _SEQUENCES)
