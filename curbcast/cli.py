@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from curbcast.models.settings import CANDIDATES
+from curbcast.models.settings import CANDIDATES, PRODUCTION
 from curbcast.models.tuning import DEPTHWISE_SPACE, LEAFWISE_SPACE
 from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.ingest import from_raw_rows, month_files
@@ -124,7 +124,7 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Refresh, train, forecast and serve, skipping what is up to date."""
     ingestion.load_landing(warehouse, args.landing)
-    return forecasting.run_product(warehouse, None, None, warehouse.zones.read()).rows()
+    return forecasting.run_product(warehouse, None, None, warehouse.zones.read(), PRODUCTION).rows()
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
