@@ -31,3 +31,5 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     targets = np.linspace(0, starts[-1], -(-starts[-1] // size) + 1)
     for first, last in pairwise(np.unique(np.searchsorted(starts, targets)).tolist()):
         yield slice(first, last)
+    # Arrow keeps freed memory for reuse, which an idle worker would hold through all later stages.
+    pa.default_memory_pool().release_unused()
