@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.arrays import slices
 from curbcast.llm.buffers import offsets_of
+from curbcast.llm.byte_codes import byte_codes, may_reach
 from curbcast.llm.components import smallest_in_component, smallest_reachable
 from curbcast.llm.multi_index import MultiIndex, unit_rows
 from curbcast.llm.sharing import broadcast
 from curbcast.llm.tiles import deal_into_tiles
+from curbcast.operators.frames import never_broadcast
 from curbcast.sources.scratch import materialize
 
 _REACH_STEP = 1e-3
@@ -135,33 +137,64 @@ def _visits(nodes: DataFrame, index: MultiIndex, reach: float) -> DataFrame:
     return visits.select(F.struct("block", "cell").alias("bucket"), "node", "at_home")
 
 
+def _gathered(dealt: DataFrame) -> DataFrame:
+    """One row per ``tile``, with the other columns as its ``members``."""
+    members = F.sort_array(F.collect_list(F.struct("node", *dealt.drop("tile", "node").columns)))
+    tiles = dealt.groupBy("tile").agg(members.alias("members"), (F.max("side") - F.min("side")).alias("both_sides"))
+    # Where a chunk happens to be empty, the one opposite would pass for a tile of its own and be counted again.
+    return tiles.where((F.col("tile.first") == F.col("tile.second")) | (F.col("both_sides") == 1)).drop("both_sides")
+
+
+def _meetings(tiles: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each tile's place among all members, and which pairs it compares: across its sides, with one of them at home."""
+    at_home, side = map(np.asarray, map(tiles.flatten().field, ("at_home", "side")))
+    bounds = offsets_of(tiles.value_lengths().to_numpy())
+    for tile in map(slice, bounds[:-1], bounds[1:]):
+        facing = side[tile, None] != side[tile] if side[tile].any() else True
+        yield tile, np.triu(facing & (at_home[tile, None] | at_home[tile]), 1)
+
+
+def _screen(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The members whose codes leave room for a link in their tile."""
+    for tiles in slices(batches):
+        members = tiles["members"].flatten()
+        hopeful = np.zeros(len(members), bool)
+        for tile, compared in _meetings(tiles["members"]):
+            close = compared & may_reach(members.field("code")[tile], threshold)
+            hopeful[tile] = close.any(axis=0) | close.any(axis=1)
+        owners = np.repeat(np.arange(len(tiles)), tiles["members"].value_lengths().to_numpy())
+        places = {name: members.field(name).filter(hopeful) for name in ("node", "at_home", "side")}
+        yield pa.record_batch({"tile": tiles["tile"].take(owners[hopeful]), **places})
+
+
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a tile: how many rows it is linked to there, and the smallest node they lead to."""
     for tiles in slices(batches):
         members = tiles["members"].flatten()
-        node, copies, at_home, side = map(np.asarray, map(members.field, ("node", "copies", "at_home", "side")))
+        node, copies = map(np.asarray, map(members.field, ("node", "copies")))
         parent, n_links = node.copy(), np.zeros(len(node), np.int64)
-        bounds = offsets_of(tiles["members"].value_lengths().to_numpy())
-        for tile in map(slice, bounds[:-1], bounds[1:]):
+        for tile, compared in _meetings(tiles["members"]):
             embeddings = members.field("embedding")[tile]
             vectors = unit_rows(embeddings, len(embeddings[0]))
-            facing = side[tile, None] != side[tile] if side[tile].any() else True
-            left, right = np.nonzero(
-                np.triu(facing & (at_home[tile, None] | at_home[tile]) & (vectors @ vectors.T >= threshold), 1)
-            )
+            left, right = np.nonzero(compared & (vectors @ vectors.T >= threshold))
             np.add.at(n_links[tile], np.append(left, right), copies[tile][np.append(right, left)])
             parent[tile] = node[tile][smallest_reachable(len(vectors), left, right)]
         yield pa.record_batch({"node": node, "parent": parent, "n_links": n_links}).filter(n_links > 0)
 
 
 def _linked(nodes: DataFrame, visits: DataFrame, threshold: float, chunk_size: int) -> DataFrame:
-    dealt = deal_into_tiles(visits, chunk_size).join(nodes.select("node", "copies", "embedding"), "node")
-    members = F.sort_array(F.collect_list(F.struct("node", "copies", "at_home", "side", "embedding")))
-    tiles = dealt.groupBy("tile").agg(members.alias("members"), (F.max("side") - F.min("side")).alias("both_sides"))
-    # Where a chunk happens to be empty, the one opposite would pass for a tile of its own and be counted again.
-    complete = tiles.where((F.col("tile.first") == F.col("tile.second")) | (F.col("both_sides") == 1))
+    """A vector visits its tiles as a byte code, and follows in full only to those where it may have a link."""
+
+    @F.arrow_udf("binary")
+    def code(vectors: pa.Array) -> pa.Array:
+        return byte_codes(vectors)
+
+    dealt = deal_into_tiles(visits, chunk_size).select("tile", "node", "at_home", "side")
+    coded = _gathered(dealt.join(never_broadcast(nodes.select("node", code("embedding").alias("code"))), "node"))
+    hopeful = coded.mapInArrow(lambda batches: _screen(batches, threshold), dealt.schema)
+    whole = _gathered(hopeful.join(never_broadcast(nodes.select("node", "copies", "embedding")), "node"))
     schema = "node bigint, parent bigint, n_links bigint"
-    return complete.select("members").mapInArrow(lambda batches: _verify(batches, threshold), schema)
+    return whole.select("members").mapInArrow(lambda batches: _verify(batches, threshold), schema)
 
 
 def embedding_components(

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from curbcast.llm.byte_codes import byte_codes, may_reach
 from curbcast.llm.embeddings import IndexSettings, embedding_components
 from curbcast.llm.multi_index import MultiIndex
 from tests.llm.corpora import components, frame, smallest_id, unordered
@@ -37,6 +39,18 @@ def test_the_traversal_visits_exactly_the_cells_within_reach_nearest_first():
             assert cells[rows == row].tolist() == distances.argsort()[:within].tolist()
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 64, 768])
+@pytest.mark.parametrize("threshold", [-1, 0.5, 0.98, 1])
+def test_byte_codes_rule_out_far_pairs_and_no_close_one(width, threshold):
+    vectors = np.array([vector for _, vector, _ in clustered([20] * 15, noise=0.14, width=width)])
+    vectors[::7] *= 1e30
+    vectors[::5, 0] *= 50
+    possible = may_reach(byte_codes(pa.array([[1.0], *vectors.tolist()])[1:]), threshold)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+    assert possible[cosines >= threshold].all() and not possible[cosines < threshold - 0.25].any()
+
+
 def test_recall_against_brute_force_when_links_are_near_the_threshold(spark):
     rows = clustered([4] * 1_000, noise=0.13)
     result = embedding_components(frame(spark, rows, SCHEMA), settings=IndexSettings(sample_size=1_000))
