@@ -1,7 +1,8 @@
 """A positional inverted index for exact phrase and proximity search, with DataFrame functions only.
 
 The index lists every word of every document as a posting. A search shifts the postings of a phrase's rarest words by
-their offsets in the phrase and intersects them; the few places that remain are checked word by word.
+their offsets in the phrase and intersects them; the few places that remain are checked word by word. Texts without
+such a place stay where they are read.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.columns import ascii_lower, boxed, once, or_empty
+from curbcast.llm.sparse_join import sparse_left_join
 from curbcast.operators.frames import never_broadcast
 from curbcast.sources.scratch import fresh_folder, materialize
 
@@ -124,6 +126,6 @@ def match_phrases(docs: DataFrame, postings: DataFrame, phrases: DataFrame, slop
     rows = boxed(docs).select("row", _document(F.col("row.doc_id"), F.col("row.text")))
     candidates = F.col("candidates")
     matches = once(words_of(F.col("row.text")), lambda words: _checked(words, candidates, slop))
-    return rows.join(_candidates(postings, phrases, slop, lists), "document", "left").select(
+    return sparse_left_join(rows, _candidates(postings, phrases, slop, lists), "document").select(
         "row", F.when(candidates.isNotNull(), matches).otherwise(F.array()).alias("matches")
     )
