@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import day_of_week
-from curbcast.operators import profiles
+from curbcast.operators import outages, profiles
 from curbcast.queries import inputs_sql as sql
 from curbcast.queries.inputs import demand_panel, holidays
 
@@ -26,6 +26,29 @@ FROM hourly_demand WHERE zone_id IS NOT NULL GROUP BY zone_id
 """
 
 
+def zone_outages(spark: SparkSession, folder: str, min_trips: float = 30) -> DataFrame:
+    """Runs of hours without trips in which a zone is usually busy, and which training would take for zero demand."""
+    return outages.zone_outages(demand_panel(spark, folder), min_trips)
+
+
+ZONE_OUTAGES_SQL = f"""
+WITH {sql.DEMAND_SERIES},
+marked AS (
+    SELECT *, sum(trip_count) OVER (PARTITION BY zone_id, hour(pickup_datetime)) AS at_this_time,
+        sum(trip_count) OVER ({sql.BY_TIME}) AS run
+    FROM series
+)
+SELECT zone_id, min(pickup_datetime) AS first_hour, max(pickup_datetime) AS last_hour, count(*) AS hours,
+    CASE
+        WHEN min(earlier_hours) = 0 THEN 'late_start'
+        WHEN max(earlier_hours) + 1 = max(series_hours) THEN 'early_end'
+        ELSE 'outage'
+    END AS kind,
+    sum(at_this_time) * 24 / max(series_hours) AS usual_trips
+FROM marked WHERE trip_count = 0 GROUP BY zone_id, run HAVING usual_trips >= 30
+"""
+
+
 def demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The panel in one line: span, size, filled gaps and the distribution of demand."""
     return profiles.summary(demand_panel(spark, folder))
