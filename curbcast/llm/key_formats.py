@@ -20,6 +20,10 @@ _DER_LAYOUTS = {
 # The object identifiers of PKCS #5 and PKCS #12, under which the password-based ciphers are registered.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# From RFC 9580: the first bytes of a secret-key packet in old and new framing, key versions and public-key algorithms.
+_OPENPGP_SECRET_KEY = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_OPENPGP_VERSIONS = (4, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 
 # The signature lengths in bytes that each JSON Web Signature algorithm can produce.
 _SIGNATURE_BYTES = {
@@ -101,6 +105,29 @@ def openssh_key(data: bytes) -> str | None:
     return "openssh_key" if data[count : count + 4] == b"\0\0\0\1" and skip(count + 4, 2) == len(data) else None
 
 
+def _openpgp_bodies(data: bytes) -> list[bytes]:
+    """The bodies of consecutive packets, or none unless their lengths add up exactly."""
+    bodies, at = [], 0
+    while at + 2 <= len(data) and data[at] >= 0x80:
+        if data[at] < 0xC0:
+            start, digits, bias = at + 1, 1 << (data[at] & 3), 0
+        elif data[at + 1] < 0xC0:
+            start, digits, bias = at + 1, 1, 0
+        elif data[at + 1] < 0xFF:
+            start, digits, bias = at + 1, 2, 0xC000 - 0xC0
+        else:
+            start, digits, bias = at + 2, 4, 0
+        at = start + digits + int.from_bytes(data[start : start + digits], "big") - bias
+        bodies.append(data[start + digits : at])
+    return bodies if at == len(data) else []
+
+
+def openpgp_key(data: bytes) -> str | None:
+    """Packets of which the first is a secret key: its version, four bytes of time, and its algorithm."""
+    key = next(iter(_openpgp_bodies(data)), b"") if data.startswith(_OPENPGP_SECRET_KEY) else b""
+    return "openpgp_key" if len(key) > 5 and key[0] in _OPENPGP_VERSIONS and key[5] in _OPENPGP_ALGORITHMS else None
+
+
 def signed_token(token: str) -> str | None:
     """A compact JSON Web Signature whose header names an algorithm that fits the length of its signature."""
     header, payload, signature = map(from_base64, token.split("."))

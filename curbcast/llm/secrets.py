@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from curbcast.llm.columns import decodable
-from curbcast.llm.key_formats import der_key, from_base64, openssh_key, signed_token
+from curbcast.llm.key_formats import der_key, from_base64, openpgp_key, openssh_key, signed_token
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, confirmed: boolean>>"
 _NAMES = "password|passwd|secret|token|api_?key"
@@ -30,8 +30,15 @@ _PLAIN = {
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]*)-----END \1-----")
-_LINE_BREAKS = re.compile(r"\s|\\[rn]")
+_BREAK = r"(?:\s|\\[rn])+"
+_DIGIT = "[A-Za-z0-9+/]"
+_FULL_LINES = rf"(?:(?<=\\[rn])|(?<!{_DIGIT}|\\)){_DIGIT}{{60,}}(?:{_BREAK}{_DIGIT}{{60,}})*"
+# Base64 over several lines. Without armour, what follows the full lines may be the last line or an unrelated word.
+_IN_LINES = (
+    re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----(?P<lines>[^-]*)-----END \1-----"),
+    re.compile(f"(?P<lines>{_FULL_LINES}={{0,2}})"),
+    re.compile(f"(?P<lines>{_FULL_LINES}{_BREAK}{_DIGIT}+={{0,2}})"),
+)
 _TOKEN = re.compile(r"(?a)(?<![\w-])e[wy][\w-]{12,}\.[\w-]+\.[\w-]{43,}")
 _HEX = re.compile("[0-9A-Fa-f]{64,}")
 _BASE64 = re.compile(r"(?a)[\w+/-]{44,}={0,2}")
@@ -50,7 +57,7 @@ class Span(NamedTuple):
 
 
 def _kind_of(data: bytes, wrappings: int) -> str | None:
-    kind = der_key(data) or openssh_key(data)
+    kind = der_key(data) or openssh_key(data) or openpgp_key(data)
     if kind or wrappings == _MOST_WRAPPINGS or not data.isascii():
         return kind
     return next((span.kind for span in _confirmed(data.decode(), wrappings + 1)), None)
@@ -58,8 +65,12 @@ def _kind_of(data: bytes, wrappings: int) -> str | None:
 
 def _confirmed(text: str, wrappings: int = 0) -> Iterator[Span]:
     """Candidates that parse, in text order. One that lies within another, as a key does in its armour, is left out."""
+
+    def in_lines(found: re.Match) -> str | None:
+        return _kind_of(from_base64(re.sub(_BREAK, "", found["lines"])), wrappings)
+
     parsers = (
-        (_ARMOURED, lambda found: _kind_of(from_base64(_LINE_BREAKS.sub("", found[2])), wrappings)),
+        *((pattern, in_lines) for pattern in _IN_LINES),
         (_TOKEN, lambda found: signed_token(found[0])),
         (_HEX, lambda found: None if len(found[0]) % 2 else _kind_of(bytes.fromhex(found[0]), wrappings)),
         (_BASE64, lambda found: _kind_of(from_base64(found[0]), wrappings)),

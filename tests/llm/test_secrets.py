@@ -28,8 +28,17 @@ def b64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
+def wrapped(data: bytes, width: int = 64) -> str:
+    return textwrap.fill(b64(data), width)
+
+
 def armoured(data: bytes) -> str:
-    return f"-----BEGIN TEST KEY-----\n{textwrap.fill(b64(data), 64)}\n-----END TEST KEY-----"
+    return f"-----BEGIN TEST KEY-----\n{wrapped(data)}\n-----END TEST KEY-----"
+
+
+def openpgp(header: bytes, size: int) -> bytes:
+    """A version 4 RSA key packet of so many bytes after the given header, and then a user id packet."""
+    return header + b"\4\0\0\0\0\1" + noise(size - 6) + b"\xb4\6nobody"
 
 
 def token(header: object, signature_bytes: int) -> str:
@@ -46,12 +55,15 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, noise(64))),
     "openssh_key": b"openssh-key-v1\0" + sized(b"none", b"none", b"") + b"\0\0\0\1" + sized(noise(51), noise(136)),
+    "openpgp_key": openpgp(b"\x95\1\0", 256),
 }
 ENCODINGS = {
     "armour": armoured,
     "armour in JSON": lambda key: armoured(key).replace("\n", "\\n"),
     "armour in base64": lambda key: b64(armoured(key).encode()),
     "base64": b64,
+    "base64 in lines": lambda key: wrapped(key, 76),
+    "base64 in indented lines": lambda key: wrapped(key).replace("\n", "\r\n    "),
     "hex": lambda key: key.hex().upper(),
 }
 
@@ -68,13 +80,32 @@ def test_keys_are_confirmed_only_if_their_lengths_add_up(kind, encoding):
     assert confirmed(f"{encode(key[:-3])} {encode(key + b'abc')}") == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\\n"])
+def test_a_wrapped_key_is_told_from_the_text_around_it_wherever_its_last_line_ends(line_break):
+    for size in range(100, 150):
+        body = wrapped(openpgp(bytes([0xC5, size]), size)).replace("\n", line_break)
+        for after in ("", "=AbCd", "more words"):
+            text = line_break.join(["-----BEGIN TEST KEY-----", "Comment: made-up", "", body, after])
+            assert confirmed(text) == [("openpgp_key", body)]
+
+
+@pytest.mark.parametrize(
+    ("header", "size"),
+    [(b"\x94\xc8", 200), (b"\x96\0\0\1\2", 258), (b"\xc5\xc1\2", 450), (b"\xc5\xff\0\0\1\2", 258)],
+)
+def test_every_form_of_packet_length_is_read(header, size):
+    assert [kind for kind, _ in confirmed(b64(openpgp(header, size)))] == ["openpgp_key"]
+    assert confirmed(b64(openpgp(header, size - 20))) == []
+
+
 def test_harmless_and_hostile_data_is_not_confirmed():
     public_key = der(0x30, ALGORITHM, der(3, noise(140)))
     inner_overrun = der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA[:-1]))
     deeply_nested = b""
     for _ in range(3_000):
         deeply_nested = der(0x30, deeply_nested)
-    for data in (public_key, inner_overrun, deeply_nested, *(b"\x30" + noise(size) for size in range(32, 300))):
+    random_data = (first + noise(size) for first in (b"\x30", b"\x95", b"\xc5") for size in range(32, 300))
+    for data in (public_key, openpgp(b"\x99\1\0", 256), inner_overrun, deeply_nested, *random_data):
         assert confirmed(" ".join(encode(data) for encode in ENCODINGS.values())) == []
 
 
