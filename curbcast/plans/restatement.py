@@ -25,9 +25,14 @@ from curbcast.sources.scratch import materialize
 from curbcast.sources.tables import Mark, Table
 from curbcast.sources.warehouse import Warehouse
 
+# A file version is a path and a time, so this many take a few tens of megabytes.
+_MOST_BROADCAST_VERSIONS = 200_000
+
 
 def _surplus(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    return materialize(surplus_versions(trips, load_history(warehouse)))
+    """The versions to withdraw. Spark sizes them by the trips, and would shuffle each file whole into one task."""
+    surplus = materialize(surplus_versions(trips, load_history(warehouse)))
+    return F.broadcast(surplus) if surplus.count() <= _MOST_BROADCAST_VERSIONS else surplus
 
 
 def _withdraw(table: Table, surplus: DataFrame, mark: Mark = ()) -> None:

@@ -9,10 +9,13 @@ from curbcast.operators import dashboard
 from curbcast.operators.curate import flatten_trips
 from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.features import hourly_features
+from curbcast.operators.ingest import without_surplus
 from curbcast.operators.panel import hourly_counts
+from curbcast.plans import restatement
 from curbcast.queries.catalog import QUERIES
 from curbcast.queries.inputs import demand_panel, holidays, valid_trips
 from curbcast.sources.datasets import read_dataset
+from tests.samples import HOUR, START, as_raw, frame, staged_file, trip
 
 
 @pytest.fixture
@@ -98,3 +101,12 @@ def test_an_overall_total_reuses_the_shuffle_of_the_zones(inputs, plan_of, name)
 )
 def test_relational_queries_need_neither_python_nor_a_product_of_tables(inputs, plan_of, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(QUERIES[name](*inputs), "simple"))
+
+
+def test_a_withdrawal_does_not_shuffle_trips_by_their_file(spark, warehouse, plan_of, large_estimates):
+    old, new = (staged_file("a_tripdata_2025-02.parquet", time, [trip(START)] * 2) for time in (START, START + HOUR))
+    warehouse.raw_trips.append(frame(spark, "raw_trips", as_raw(old + new + new)))
+    raw = warehouse.raw_trips.read()
+    kept = without_surplus(raw, restatement._surplus(warehouse, raw))
+    assert re.findall(r"\w+Join", plan_of(kept, "simple")) == ["BroadcastHashJoin"] * 2
+    assert kept.select("load_timestamp").collect() == [(START + HOUR,)] * 2
