@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbcast.functions.clock import DAY, hour_start
 from curbcast.operators.panel import Panel
 from curbcast.plans.incremental import stamped
-from curbcast.schemas import CELL_KEY, HOURLY_DEMAND, REVENUE_FACT
-from curbcast.sources.csv_files import read_headerless_csv, write_headerless_csv
+from curbcast.schemas import HOURLY_DEMAND, REVENUE_FACT
+from curbcast.sources.csv_files import read_headerless_csv, write_csv_lines, write_headerless_csv
+from curbcast.sources.scratch import materialize
 
 SINGLE_FILE_BYTES = 5 * 10**9
 
@@ -21,16 +23,27 @@ _LONGEST_PANEL_LINE = 20 + 19 + 19 + 3
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _segment_lines(panel: Panel) -> Column:
+    """The lines of one of the panel's segments as one text. The zone and date are formatted once per day."""
+    start, hours = hour_start(F.col("block") * panel.block_hours + panel.first), F.size("values")
+    days = F.sequence(F.lit(0), ((F.hour(start) + hours - 1) / DAY).cast("int"))
+    dates = F.transform(days, lambda day: F.concat_ws(",", "zone_id", F.date_add(F.to_date(start), day)))
+    times = F.transform(dates, lambda date: F.array(*(F.concat(date, F.lit(f" {h:02d}:00:00,")) for h in range(DAY))))
+    keys = F.slice(F.flatten(times), F.hour(start) + 1, hours)
+    return F.array_join(F.zip_with(keys, "values", lambda key, count: F.concat(key, count.cast("string"))), "\n")
+
+
 def export_panel(panel: Panel, path: str, file_bytes: int = SINGLE_FILE_BYTES) -> DataFrame:
     """Write ``zone_id,pickup_datetime,trip_count`` for every cell: one file, or several beyond ``file_bytes``."""
-    # All tasks turn values into text, so that the one that writes a file has little left to do.
-    rows = panel.rows().select(*(F.col(name).cast("string") for name in (*CELL_KEY, "trip_count")))
+    # The task that writes a file receives only arrays of counts; each count's time follows from its place.
+    segments, lines = panel.segments(), _segment_lines(panel)
     files = 1
     if panel.size * _LONGEST_PANEL_LINE > file_bytes:
-        (size,) = rows.select(F.sum(F.length(F.concat_ws(",", *rows.columns)) + 1)).first()
+        segments = materialize(segments)
+        (size,) = segments.select(F.sum(F.octet_length(lines) + 1)).first()
         files = math.ceil(size / file_bytes)
-    write_headerless_csv(rows.repartition(files, *CELL_KEY), path)
-    return read_headerless_csv(rows.sparkSession, path, HOURLY_DEMAND)
+    write_csv_lines(segments.repartition(files).select(lines), path)
+    return read_headerless_csv(segments.sparkSession, path, HOURLY_DEMAND)
 
 
 def export_revenue_fact(fact: DataFrame, path: str, run_time: datetime | None = None) -> DataFrame:

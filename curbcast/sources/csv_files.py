@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +33,26 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: str, time_format
 
 
 def write_headerless_csv(rows: DataFrame, path: str, time_format: str = _SECONDS) -> None:
-    """Make the files ``export-<number>.csv`` in the folder ``path`` hold exactly these rows, a file per partition.
+    """Make the files ``export-<number>.csv`` in the folder ``path`` hold exactly these rows, one per partition."""
+    _replace_export(rows.sparkSession, path, rows.write.options(**_EXPORT_OPTIONS, timestampNTZFormat=time_format).csv)
+
+
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """:func:`write_headerless_csv` for rows that are each one text of finished lines, less the last line end."""
+    _replace_export(lines.sparkSession, path, lines.write.option("compression", "none").text)
+
+
+def _replace_export(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and make its files the export at ``path``.
 
     The files are finished beside the folder and then each takes the place of its predecessor in one step. Numbers that
     only an earlier, larger export needed are left empty. Nothing else in the folder is touched.
     """
-    spark = rows.sparkSession
     hadoop, configuration = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     system = hadoop.Path(path).getFileSystem(configuration)
     folder = system.makeQualified(hadoop.Path(path))
     staging = folder.suffix(f".staging-{uuid.uuid4().hex}")
-    rows.write.options(**_EXPORT_OPTIONS, timestampNTZFormat=time_format).csv(staging.toString())
+    write(staging.toString())
 
     def staged(pattern: str) -> list:
         return [status.getPath() for status in system.globStatus(hadoop.Path(staging, pattern))]

@@ -2,6 +2,7 @@
 
 import csv
 import os
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.operators.ingest import from_raw_rows
+from curbcast.plans import exports
 from curbcast.plans.dimensions import load_holidays, load_zones
 from curbcast.plans.exports import export_panel
 from curbcast.schemas import HOURLY_DEMAND
@@ -17,7 +19,7 @@ from curbcast.sources.csv_files import read_headerless_csv
 from curbcast.sources.landing import list_files, read_landing
 from curbcast.sources.scratch import shared_folder
 from tests.comparison import assert_same_rows
-from tests.samples import frame, panel_of, rhythmic, staged_file, trip, write_trip_file
+from tests.samples import HOUR, START, frame, panel_of, rhythmic, staged_file, trip, write_trip_file
 
 
 def ids(rows):
@@ -154,6 +156,16 @@ def test_the_panel_export_is_one_plain_file_unless_it_is_too_large(spark, tmp_pa
         assert len(list(tmp_path.iterdir())) == files
 
 
+def test_the_export_passes_whole_blocks_to_its_writer_and_times_every_count(spark, tmp_path, monkeypatch):
+    passed, write = [], exports.write_csv_lines
+    monkeypatch.setattr(exports, "write_csv_lines", lambda rows, path: passed.append(rows.count()) or write(rows, path))
+    series = {-1: [0] * 399 + [2**62], 22: rhythmic(400, 1, 0)}
+    export_panel(replace(panel_of(spark, series), block_hours=133), str(tmp_path))
+    cells = [f"{zone},{START + at * HOUR},{count}" for zone in series for at, count in enumerate(series[zone])]
+    assert sorted((tmp_path / "export-00000.csv").read_text().splitlines()) == sorted(cells)
+    assert passed == [8]
+
+
 def test_exporting_again_leaves_only_the_new_lines_for_a_plain_reader(spark, tmp_path):
     folder = tmp_path / "export"
     export_panel(panel_of(spark, {1: [1] * 200}), str(folder), file_bytes=2_000)
