@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from curbcast.operators import dashboard
+from curbcast.operators import audits, dashboard
 from curbcast.operators.curate import flatten_trips
 from curbcast.operators.dashboard import Dashboard
 from curbcast.operators.features import hourly_features
@@ -110,3 +110,14 @@ def test_a_withdrawal_does_not_shuffle_trips_by_their_file(spark, warehouse, pla
     kept = without_surplus(raw, restatement._surplus(warehouse, raw))
     assert re.findall(r"\w+Join", plan_of(kept, "simple")) == ["BroadcastHashJoin"] * 2
     assert kept.select("load_timestamp").collect() == [(START + HOUR,)] * 2
+
+
+def test_trips_are_spread_by_their_number_before_any_task_counts_copies(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(audits, "_TRIPS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 4
+    tips = [0.0, -0.0, float("nan"), -float("nan"), None, None, *map(float, range(1, 2 * tasks - 5))]
+    staged = staged_file("a_tripdata_2025-02.parquet", START, [trip(START, tip_amount=tip) for tip in tips])
+    report = audits.repeated_trips(frame(spark, "staged_trips", staged))
+    after, before = re.split(rf"Exchange hashpartitioning\(digest#\w+, {tasks}\)", plan_of(report, "simple"))
+    assert "Aggregate" not in before and after.count("Exchange") == 1
+    assert report.drop("file_name").collect() == [(2 * tasks, 3, 3)]
