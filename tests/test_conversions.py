@@ -108,3 +108,12 @@ def test_staged_rows_survive_the_raw_layer(staged):
 
 def test_flattening_staged_rows_equals_flattening_their_documents(staged):
     assert_same_rows(flatten_staged_trips(staged), flatten_trips(to_raw_rows(staged)))
+
+
+def test_only_documents_with_a_delicate_numeral_are_rewritten_before_parsing(spark, capsys):
+    numerals = ["1.50", "0.00499999999999999999", "-4.9999999999999999999e-3"]
+    documents = [{"data": f'{{"fare_amount"\n:\t{numeral}}}'} for numeral in numerals]
+    texts = small_frame(spark, documents, "data string").select(field_texts(TRIP_FIELDS))
+    assert [row.fare_amount for row in texts.collect()] == ["1.5", *numerals[1:]]
+    texts.explain()
+    assert "CASE WHEN RLIKE(data" in capsys.readouterr().out
