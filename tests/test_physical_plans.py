@@ -61,6 +61,10 @@ def test_documents_are_parsed_once(inputs, plan_of):
     assert plan.count("from_json") == 1 and "Exchange" not in plan
 
 
+def test_the_key_report_lists_the_keys_of_a_document_once(inputs, plan_of):
+    assert plan_of(QUERIES["raw_key_drift"](*inputs), "simple").count("jsonObjectKeys") == 1
+
+
 def test_the_latest_state_reads_only_the_last_week_of_cells(inputs, plan_of):
     assert "GreaterThanOrEqual(pickup_datetime,2025-09-07T00:00)" in plan_of(QUERIES["latest_state"](*inputs))
 
