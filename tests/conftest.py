@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from curbcast.models import mllib
 from curbcast.queries.catalog import QUERIES
 from curbcast.session import build_session
 from curbcast.sources.tables import Table
@@ -91,3 +92,21 @@ def stop_after_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[[float], None
 
     monkeypatch.setattr(Table, "_write", guarded)
     return lambda count: allowed.__setitem__(0, count)
+
+
+@pytest.fixture
+def running_fits(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """With a cache too small for two fits, how many were running as each one began."""
+    fit, running, counts = mllib.TrainingSet.fit, [], []
+
+    def counted(*args):
+        running.append(None)
+        counts.append(len(running))
+        try:
+            return fit(*args)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(mllib, "cache_bytes", lambda _: 1_000, raising=False)
+    monkeypatch.setattr(mllib.TrainingSet, "fit", counted)
+    return counts
